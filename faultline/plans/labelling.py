@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from faultline.operators import intervals as iv
 from faultline.operators.statistics import class_distribution
+from faultline.operators.validation import register_validation
 from faultline.plans import tables
-from faultline.schema import CHANNELS, KEY, LABEL_COLUMNS, TIME
+from faultline.schema import CHANNELS, KEY, TIME
 from faultline.sources import ingest_raw_readings as _ingest
 from faultline.storage import work_dir
 
@@ -103,4 +104,6 @@ def ingest_raw_readings(spark: SparkSession, data_dir: str, target: str | None =
     return _ingest(spark, tables.table_path(data_dir, tables.RAW_READINGS), target, strict=True)
 
 
-LABEL_COLUMNS_OUT = [KEY, TIME, *CHANNELS, *LABEL_COLUMNS]
+def fault_register_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Register rows counted per defect that drops them or changes how they label readings."""
+    return register_validation(tables.stored_register(spark, data_dir), tables.stored_readings(spark, data_dir))
