@@ -107,3 +107,137 @@ def ingest_raw_readings(spark: SparkSession, data_dir: str, target: str | None =
 def fault_register_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register rows counted per defect that drops them or changes how they label readings."""
     return register_validation(tables.stored_register(spark, data_dir), tables.stored_readings(spark, data_dir))
+
+
+# -- DuckDB statements of the same results, over the tables registered as views ------------
+
+_CHANNEL_LIST = ", ".join(CHANNELS)
+
+# Usable register rows and their closed intervals in epoch micros: the start as given (open:
+# earliest reading), the end at midnight after the end date (open: latest reading plus 1 s).
+REGISTER_INTERVALS_CTE = """
+bounds AS (SELECT min(epoch_us(t_utc)) AS lo, max(epoch_us(t_utc)) AS hi FROM {readings}),
+usable AS (
+  SELECT eic, fault_start, fault_end, CAST(trunc(fault_type) AS BIGINT) AS fault_type
+  FROM faults WHERE eic IS NOT NULL AND fault_type IS NOT NULL AND NOT isnan(fault_type)
+),
+iv AS (
+  SELECT u.eic,
+         coalesce(epoch_us(u.fault_start), b.lo) AS s,
+         coalesce((date_diff('day', DATE '1970-01-01', CAST(u.fault_end AS DATE)) + 1) * 86400000000,
+                  b.hi + 1000000) AS e,
+         u.fault_type
+  FROM usable u, bounds b
+)"""
+
+# Every reading with its sorted distinct active fault types and both targets (brute-force join).
+LABELLED_CTE = (
+    REGISTER_INTERVALS_CTE
+    + """,
+r AS MATERIALIZED (SELECT row_number() OVER () AS rid, eic, t_utc, {channels} FROM {readings}),
+m AS (
+  SELECT r.rid, list_sort(list(DISTINCT iv.fault_type) FILTER (WHERE iv.fault_type IS NOT NULL)) AS ft
+  FROM r LEFT JOIN iv ON r.eic = iv.eic AND iv.s <= epoch_us(r.t_utc) AND epoch_us(r.t_utc) < iv.e
+  GROUP BY r.rid
+),
+labelled AS (
+  SELECT r.eic, r.t_utc, {r_channels},
+         coalesce(m.ft, []::BIGINT[]) AS fault_types,
+         CASE WHEN len(coalesce(m.ft, [])) > 0 THEN 1 ELSE 0 END AS target_binary,
+         CASE WHEN len(coalesce(m.ft, [])) = 0 THEN '0' ELSE array_to_string(m.ft, '+') END AS target_multiclass
+  FROM r JOIN m USING (rid)
+)"""
+)
+
+# The raw delivery with nanoseconds floored to microseconds, as a UTC timestamp.
+RAW_CONVERTED_CTE = """
+raw AS (
+  SELECT eic, elektromer,
+         timezone('UTC', make_timestamp((t_utc - ((t_utc % 1000) + 1000) % 1000) // 1000)) AS t_utc,
+         {channels}
+  FROM readings_ns
+)""".format(channels=_CHANNEL_LIST)
+
+
+def labelled_cte(readings: str = "readings") -> str:
+    """The ``labelled`` CTE over ``readings`` (a view or an earlier CTE)."""
+    return LABELLED_CTE.format(
+        readings=readings, channels=_CHANNEL_LIST, r_channels=", ".join(f"r.{c}" for c in CHANNELS)
+    )
+
+
+LABELLED_COLUMNS = f"eic, t_utc, {_CHANNEL_LIST}, fault_types, target_binary, target_multiclass"
+
+SCAN_READINGS_SQL = f"SELECT eic, elektromer, t_utc, {_CHANNEL_LIST} FROM readings"
+
+PREPARE_READINGS_SQL = f"SELECT eic, t_utc, {_CHANNEL_LIST} FROM readings"
+
+NORMALIZE_NANOS_SQL = f"WITH {RAW_CONVERTED_CTE} SELECT eic, elektromer, t_utc, {_CHANNEL_LIST} FROM raw"
+
+FAULT_TYPE_DICTIONARY_SQL = "SELECT CAST(fault_type AS BIGINT) AS fault_type, description FROM fault_types"
+
+READING_TIME_BOUNDS_SQL = "SELECT min(t_utc) AS min_time, max(t_utc) AS max_time FROM readings"
+
+LOAD_FAULT_REGISTER_SQL = """
+SELECT eic, fault_start, fault_end, CAST(trunc(fault_type) AS BIGINT) AS fault_type
+FROM faults WHERE eic IS NOT NULL AND fault_type IS NOT NULL AND NOT isnan(fault_type)
+"""
+
+FAULT_INTERVALS_SQL = (
+    "WITH "
+    + REGISTER_INTERVALS_CTE.format(readings="readings")
+    + """
+SELECT eic, timezone('UTC', make_timestamp(s)) AS start_time, timezone('UTC', make_timestamp(e)) AS end_time, fault_type FROM iv
+"""
+)
+
+FAULT_MATCHES_SQL = (
+    "WITH "
+    + REGISTER_INTERVALS_CTE.format(readings="readings")
+    + f"""
+SELECT r.eic, r.t_utc, {", ".join(f"r.{c}" for c in CHANNELS)}, iv.fault_type,
+       timezone('UTC', make_timestamp(iv.s)) AS start_time, timezone('UTC', make_timestamp(iv.e)) AS end_time
+FROM readings r LEFT JOIN iv ON r.eic = iv.eic AND iv.s <= epoch_us(r.t_utc) AND epoch_us(r.t_utc) < iv.e
+"""
+)
+
+LABEL_READINGS_SQL = f"WITH {labelled_cte()} SELECT {LABELLED_COLUMNS} FROM labelled"
+
+LABEL_RAW_DELIVERY_SQL = f"WITH {RAW_CONVERTED_CTE}, {labelled_cte('raw')} SELECT {LABELLED_COLUMNS} FROM labelled"
+
+READING_PREVIEW_SQL = f"""
+WITH {labelled_cte()}
+SELECT {LABELLED_COLUMNS} FROM labelled
+ORDER BY {", ".join(f"{c} ASC NULLS FIRST" for c in ["eic", "t_utc", *CHANNELS])}
+LIMIT 100
+"""
+
+READING_CLASS_DISTRIBUTION_SQL = f"""
+WITH {labelled_cte()}
+SELECT target_binary, target_multiclass, count(*) AS count FROM labelled
+GROUP BY target_binary, target_multiclass ORDER BY target_binary, target_multiclass
+"""
+
+FAULT_REGISTER_VALIDATION_SQL = """
+WITH typed AS (
+  SELECT eic, fault_start, fault_end, fault_type,
+         eic IS NOT NULL AND fault_type IS NOT NULL AND NOT isnan(fault_type) AS usable
+  FROM faults
+),
+u AS (
+  SELECT eic, fault_start, fault_end, CAST(trunc(fault_type) AS BIGINT) AS fault_type FROM typed WHERE usable
+),
+known AS (SELECT DISTINCT eic FROM readings WHERE eic IS NOT NULL),
+checks AS (
+  SELECT 'total' AS "check", count(*) AS rows FROM typed
+  UNION ALL SELECT 'missing_eic', count(*) FILTER (WHERE eic IS NULL) FROM typed
+  UNION ALL SELECT 'missing_type', count(*) FILTER (WHERE fault_type IS NULL OR isnan(fault_type)) FROM typed
+  UNION ALL SELECT 'usable', count(*) FROM u
+  UNION ALL SELECT 'open_start', count(*) FILTER (WHERE fault_start IS NULL) FROM u
+  UNION ALL SELECT 'open_end', count(*) FILTER (WHERE fault_end IS NULL) FROM u
+  UNION ALL SELECT 'inverted', count(*) FILTER (WHERE fault_end < fault_start) FROM u
+  UNION ALL SELECT 'unknown_eic', count(*) FROM u WHERE eic NOT IN (SELECT eic FROM known)
+  UNION ALL SELECT 'repeated', (SELECT count(*) FROM u) - (SELECT count(*) FROM (SELECT DISTINCT * FROM u))
+)
+SELECT "check", CAST(rows AS BIGINT) AS rows FROM checks
+"""
