@@ -187,7 +187,11 @@ def attach_intervals(
         strategy = "broadcast" if limit >= 0 and packed_size_bytes(packed, key, n_fields) <= limit else "shuffle"
     right = F.broadcast(packed) if strategy == "broadcast" else packed
     t_us = F.unix_micros(F.col(time_col))
-    bucket = F.least(F.greatest(floor_div(t_us, bucket_micros).cast("int"), F.lit(rng.lo)), F.lit(rng.hi))
+    # greatest/least skip NULLs, so a reading without a time must be kept out of the buckets explicitly.
+    bucket = F.when(
+        t_us.isNotNull(),
+        F.least(F.greatest(floor_div(t_us, bucket_micros).cast("int"), F.lit(rng.lo)), F.lit(rng.hi)),
+    )
     left = points.withColumn("_t_us", t_us).withColumn("_bucket", bucket)
     joined = left.join(right, on=[key, "_bucket"], how="left")
     active = F.filter(
