@@ -40,7 +40,7 @@ def _fault_type(c: Column, dtype: T.DataType, name: str) -> Column:
     if isinstance(dtype, T.NumericType):
         as_double = c.cast("double")
     else:
-        as_double = F.try_cast(F.trim(c.cast("string")), "double")
+        as_double = F.trim(c.cast("string")).try_cast("double")
         as_double = F.when(
             c.isNotNull() & as_double.isNull(),
             F.raise_error(F.concat(F.lit(f"{name} is not a number: "), c.cast("string"))),
