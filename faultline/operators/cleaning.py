@@ -129,9 +129,29 @@ def clean_channels(
     reading only the channel columns. Labelling does not change channel
     values, so callers pass the unlabelled readings here and the fitting
     passes skip the label join entirely.
+
+    Clipping is monotone, so the median of the clipped values is the clipped
+    median of the raw values (the same order statistic). Quartiles and median
+    therefore come from one pass, at the finer of the two rank errors. Only
+    ``nan="keep"``, where NaN joins the clipped values at the upper fence,
+    needs a second pass over the clipped channels.
     """
     channels = (df if fit_on is None else fit_on).select(*cols)
-    fences = iqr_fences(channels, cols, k, fence_error, exact)
+    if nan == "missing":
+        probs = [0.25, 0.5, 0.75]
+        if exact:
+            q = exact_quantiles(channels, cols, probs)
+        else:
+            q = approx_quantiles(channels, cols, probs, min(fence_error, median_error))
+        fences, medians = [], {}
+        for c in cols:
+            q1, med, q3 = q[c]
+            iqr = q3 - q1
+            f = Fence(c, q1, q3, q1 - k * iqr, q3 + k * iqr)
+            fences.append(f)
+            medians[c] = min(max(med, f.lower), f.upper)
+    else:
+        fences = iqr_fences(channels, cols, k, fence_error, exact)
+        medians = channel_medians(clip_outliers(channels, fences, nan), cols, median_error, exact)
     clipped = clip_outliers(df, fences, nan)
-    medians = channel_medians(clip_outliers(channels, fences, nan), cols, median_error, exact)
     return Cleaned(impute_median(clipped, medians), fences, medians)

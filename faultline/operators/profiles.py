@@ -3,8 +3,11 @@
 Grouping by ``(eic, day)`` uses Spark's partial aggregation: each task
 folds its rows into one buffer per key before the shuffle, so even a meter
 holding a large share of all rows sends only one small buffer per task
-and day. The central-moment aggregates (skewness, kurtosis) and the set
-of fault types merge exactly across partitions.
+and day. The count, targets and central moments (skewness, kurtosis) are
+plain declarative aggregates that stay in generated code; the union of the
+day's fault types is a separate small aggregate over the faulty readings,
+joined back on ``(eic, day)``, so no object-based aggregate (which falls
+back to sorting beyond a few hundred keys per task) slows the main one.
 """
 
 from __future__ import annotations
@@ -40,11 +43,25 @@ def channel_statistics(cols: list[str] = CHANNELS, stats: list[str] = FEATURE_ST
     return [_stat(s, c).alias(f"{c}_{s}") for c in cols for s in stats]
 
 
-def _day_targets() -> list[Column]:
-    return [
-        F.max("target_binary").cast("int").alias("target_binary"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_set("fault_types")))).alias("daily_fault_types"),
-    ]
+def day_fault_types(labelled: DataFrame, key: str = KEY, time_col: str = TIME) -> DataFrame:
+    """Per ``(key, day)`` with at least one fault: the sorted distinct fault types of its readings.
+
+    The types are exploded from faulty readings and made distinct with a
+    plain hash aggregate first, so the final collection per day only sees a
+    handful of values.
+    """
+    exploded = labelled.where(F.size("fault_types") > 0).select(
+        key, utc_day(time_col).alias("day"), F.explode("fault_types").alias("_type")
+    )
+    return exploded.distinct().groupBy(key, "day").agg(F.array_sort(F.collect_list("_type")).alias("daily_fault_types"))
+
+
+def _with_day_types(counts: DataFrame, labelled: DataFrame, key: str, time_col: str) -> DataFrame:
+    """Attach the day's fault types to per-day rows (empty when the day had no fault)."""
+    types = day_fault_types(labelled, key, time_col).withColumnRenamed(key, "_k").withColumnRenamed("day", "_d")
+    cond = F.col(key).eqNullSafe(F.col("_k")) & F.col("day").eqNullSafe(F.col("_d"))
+    joined = counts.join(types, cond, "left").drop("_k", "_d")
+    return joined.withColumn("daily_fault_types", F.coalesce("daily_fault_types", F.array().cast("array<bigint>")))
 
 
 def daily_labels(
@@ -56,9 +73,9 @@ def daily_labels(
     when the day has at least ``min_samples`` rows (repeated rows count).
     """
     grouped = labelled.groupBy(key, utc_day(time_col).alias("day")).agg(
-        F.count(F.lit(1)).alias("n_samples"), *_day_targets()
+        F.count(F.lit(1)).alias("n_samples"), F.max("target_binary").cast("int").alias("target_binary")
     )
-    return grouped.select(
+    return _with_day_types(grouped, labelled, key, time_col).select(
         key,
         "day",
         "n_samples",
@@ -85,10 +102,13 @@ def daily_profiles(
     its readings is, and its class is the union of the day's fault types.
     """
     grouped = labelled.groupBy(key, utc_day(time_col).alias("day")).agg(
-        F.count(F.lit(1)).alias("n_samples"), *_day_targets(), *channel_statistics(cols)
+        F.count(F.lit(1)).alias("n_samples"),
+        F.max("target_binary").cast("int").alias("target_binary"),
+        *channel_statistics(cols),
     )
+    complete = grouped.where(F.col("n_samples") >= min_samples)
     stats = [f"{c}_{s}" for c in cols for s in FEATURE_STATS]
-    return grouped.where(F.col("n_samples") >= min_samples).select(
+    return _with_day_types(complete, labelled, key, time_col).select(
         key,
         "day",
         "n_samples",

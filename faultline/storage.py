@@ -43,16 +43,21 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{root}/faultline/{name}-{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Cut the lineage of ``df``.
-
-    Uses a reliable checkpoint when the session has a checkpoint folder;
-    otherwise persists to memory and disk, which Spark recomputes from the
-    lineage if an executor is lost.
+def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Cut the lineage of ``df`` by writing it once and reading it back.
+
+    The rows go to a new Parquet table below the shared checkpoint folder, so
+    the plan is computed exactly once, later reads get column pruning, and a
+    lost executor costs a re-read instead of a recomputation. Without a
+    shared folder the rows are persisted to memory and disk instead, which
+    Spark recomputes from the lineage if an executor is lost.
     """
-    if ensure_checkpoint_dir(df.sparkSession) is not None:
-        return df.checkpoint(eager=True)
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    spark = df.sparkSession
+    if checkpoint_root(spark) is None:
+        return df.persist(StorageLevel.MEMORY_AND_DISK)
+    path = work_dir(spark, name)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
 
 
 def _fs(spark: SparkSession, path: str):
