@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from faultline.operators.evaluation import classification_metrics, confusion_matrix, rank_models
-from faultline.storage import materialize
+from faultline.storage import materialize, right_size
 
 SEED = 42
 FEATURES = "features"
@@ -45,7 +45,7 @@ def feature_importance(
     Importances are each feature's share of the forest's impurity reduction;
     ordered by importance descending, then attribute.
     """
-    data = assemble_features(train, cols).select(F.col(label_col).cast("double").alias("label"), FEATURES)
+    data = right_size(assemble_features(train, cols).select(F.col(label_col).cast("double").alias("label"), FEATURES))
     forest = RandomForestClassifier(labelCol="label", featuresCol=FEATURES, numTrees=num_trees, seed=seed)
     model = forest.fit(data)
     imp = model.featureImportances.toArray()
@@ -113,14 +113,20 @@ def predict(
     """Fit ``estimator`` on the assembled training rows and score the assembled test rows.
 
     Returns ``keep`` columns plus ``prediction`` (double) for every test row
-    whose features are all defined.
+    whose features are all defined. The rows are prepared exactly as in
+    :func:`compare_models`, so a model fitted here equals the one ranked there.
     """
-    tr = assemble_features(train, features).withColumn(label_col, F.col(label_col).cast("double"))
-    model = estimator.fit(tr)
-    scored = model.transform(assemble_features(test, features))
+    tr, te = training_sets(train, test, features, label_col)
+    scored = estimator.fit(tr).transform(te)
     return scored.select(*keep, F.col("prediction").cast("double").alias("prediction"))
 
 
+def training_sets(train: DataFrame, test: DataFrame, features: list[str], label_col: str) -> tuple[DataFrame, DataFrame]:
+    """Assembled training and test rows, each written once and merged into few partitions when small."""
+    tr = assemble_features(train, features).withColumn(label_col, F.col(label_col).cast("double"))
+    return right_size(materialize(tr, "train")), right_size(materialize(assemble_features(test, features), "test"))
+
+
 def compare_models(
     train: DataFrame,
     test: DataFrame,
@@ -134,15 +140,14 @@ def compare_models(
     The assembled training and test sets are materialised once and shared
     by all fits, so each fit iterates over a cut lineage.
     """
-    tr = materialize(assemble_features(train, features).withColumn(label_col, F.col(label_col).cast("double")))
-    te = materialize(assemble_features(test, features))
+    tr, te = training_sets(train, test, features, label_col)
     scored = []
     for name, make in models.items():
         model = make().fit(tr)
         out = model.transform(te).select(
             F.lit(name).alias("model"), *keep, F.col("prediction").cast("double").alias("prediction")
         )
-        scored.append(materialize(out))
+        scored.append(materialize(out, "predictions"))
     predictions = scored[0]
     for s in scored[1:]:
         predictions = predictions.unionByName(s)

@@ -23,16 +23,6 @@ def checkpoint_root(spark: SparkSession) -> str | None:
     return current.rstrip("/") if current else None
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str | None:
-    """Point ``SparkContext`` at ``spark.checkpoint.dir`` when it is not yet set."""
-    sc = spark.sparkContext
-    if sc.getCheckpointDir() is None:
-        root = spark.conf.get("spark.checkpoint.dir", None)
-        if root:
-            sc.setCheckpointDir(root)
-    return sc.getCheckpointDir()
-
-
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one job's outputs below the shared checkpoint folder."""
     root = checkpoint_root(spark)
@@ -60,6 +50,18 @@ def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     return spark.read.parquet(path)
 
 
+def right_size(df: DataFrame, rows_per_partition: int = 200_000) -> DataFrame:
+    """Merge partitions of a small table so each holds about ``rows_per_partition`` rows.
+
+    Iterative learners run one job per iteration; on a few thousand rows
+    spread over many partitions the task overhead dominates. Large tables
+    keep their partitioning, because ``coalesce`` only ever merges.
+    """
+    n = df.count()
+    want = max(1, -(-n // rows_per_partition))
+    return df.coalesce(want) if want < df.rdd.getNumPartitions() else df
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
