@@ -51,15 +51,26 @@ def exact_quantiles(
     cols: list[str],
     probs: list[float],
     bins: int = 4096,
-    collect_limit: int = 200_000,
+    collect_limit: int = 50_000,
     max_rounds: int = 200,
+    bracket_accuracy: int = 10_000,
 ) -> dict[str, list[float]]:
-    """Exact discrete quantiles of every column at ``probs`` (see the module notes)."""
+    """Exact discrete quantiles of every column at ``probs`` (see the module notes).
+
+    The first pass also takes approximate quantiles just below and above each
+    wanted probability; a second pass counts the values below and inside that
+    bracket. When the counts confirm that the bracket holds the wanted rank
+    (the sketch's error bound), refinement starts from the bracket instead of
+    the whole range; otherwise it starts from the whole range.
+    """
     clean = df.select(*[nan_to_null(c).alias(c) for c in cols])
+    delta = 2.0 / bracket_accuracy
+    edges = sorted({min(1.0, max(0.0, p + d)) for p in probs for d in (-delta, delta)})
     stats = clean.agg(
         *[F.count(c).alias(f"n{i}") for i, c in enumerate(cols)],
         *[F.min(c).alias(f"lo{i}") for i, c in enumerate(cols)],
         *[F.max(c).alias(f"hi{i}") for i, c in enumerate(cols)],
+        *[F.percentile_approx(c, edges, bracket_accuracy).alias(f"e{i}") for i, c in enumerate(cols)],
     ).first()
 
     targets = []
@@ -67,13 +78,34 @@ def exact_quantiles(
         n = int(stats[f"n{i}"])
         if n == 0:
             raise EmptyColumnError(f"column {c} has no non-missing value")
+        lo, hi = float(stats[f"lo{i}"]), float(stats[f"hi{i}"])
+        approx = dict(zip(edges, stats[f"e{i}"]))
         for p in probs:
             rank = min(n, max(1, math.ceil(p * n)))
-            lo, hi = float(stats[f"lo{i}"]), float(stats[f"hi{i}"])
+            b_lo = approx[min(1.0, max(0.0, p - delta))] if p - delta > 0 else lo
+            b_hi = approx[min(1.0, max(0.0, p + delta))] if p + delta < 1 else hi
             targets.append(
-                {"col": c, "p": p, "rank": rank, "lo": lo, "hi": hi, "below": 0, "count": n, "answer": lo if lo == hi else None}
+                {"col": c, "rank": rank, "lo": lo, "hi": hi, "below": 0, "count": n,
+                 "b_lo": float(b_lo), "b_hi": float(b_hi), "answer": lo if lo == hi else None}
             )
 
+    open_ids = [t for t, s in enumerate(targets) if s["answer"] is None]
+    if open_ids:
+        counts = clean.agg(
+            *[F.count_if(F.col(targets[t]["col"]) < F.lit(targets[t]["b_lo"])).alias(f"b{t}") for t in open_ids],
+            *[
+                F.count_if(F.col(targets[t]["col"]).between(F.lit(targets[t]["b_lo"]), F.lit(targets[t]["b_hi"]))).alias(f"i{t}")
+                for t in open_ids
+            ],
+        ).first()
+        for t in open_ids:
+            s = targets[t]
+            below, inside = int(counts[f"b{t}"]), int(counts[f"i{t}"])
+            if below < s["rank"] <= below + inside:
+                s["lo"], s["hi"], s["below"], s["count"] = s["b_lo"], s["b_hi"], below, inside
+                if s["lo"] == s["hi"]:
+                    s["answer"] = s["lo"]
+
     for _ in range(max_rounds):
         open_ids = [t for t, s in enumerate(targets) if s["answer"] is None]
         if not open_ids:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from faultline.functions import is_missing, nan_to_null
+from faultline.functions import is_missing, nan_to_null, utc_day
 from faultline.schema import CHANNELS
 
 
@@ -74,3 +74,35 @@ def describe_channels(df: DataFrame, cols: list[str] = CHANNELS, rel_error: floa
 
     rows = [F.struct(F.lit(s).alias("summary"), *[cell(s, i).alias(c) for i, c in enumerate(cols)]) for s in SUMMARY_STATS]
     return wide.select(F.inline(F.array(*rows)))
+
+
+def fault_type_summary(labelled: DataFrame, register: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """Per fault type: its description, register rows, affected readings, meter-days and meters.
+
+    One row per type of the dictionary, plus any type that occurs without a
+    dictionary entry (description NULL). The labelled readings are read once:
+    faulty readings are exploded to ``(type, eic, day)`` and counted there,
+    then folded per type; both aggregates are partial, so a hot meter or type
+    never lands whole in one task.
+    """
+    per_day = (
+        labelled.where(F.size("fault_types") > 0)
+        .select(F.explode("fault_types").alias("fault_type"), "eic", utc_day("t_utc").alias("day"))
+        .groupBy("fault_type", "eic", "day")
+        .agg(F.count(F.lit(1)).alias("_n"))
+    )
+    per_meter = per_day.groupBy("fault_type", "eic").agg(F.sum("_n").alias("_n"), F.count(F.lit(1)).alias("_d"))
+    usage = per_meter.groupBy("fault_type").agg(
+        F.sum("_n").alias("readings"), F.sum("_d").alias("meter_days"), F.count(F.lit(1)).alias("meters")
+    )
+    rows = register.groupBy("fault_type").agg(F.count(F.lit(1)).alias("register_rows"))
+    known = dictionary.select("fault_type", "description")
+    out = known.join(rows, "fault_type", "full_outer").join(usage, "fault_type", "full_outer")
+    return out.select(
+        "fault_type",
+        "description",
+        F.coalesce("register_rows", F.lit(0)).alias("register_rows"),
+        F.coalesce("readings", F.lit(0)).alias("readings"),
+        F.coalesce("meter_days", F.lit(0)).alias("meter_days"),
+        F.coalesce("meters", F.lit(0)).alias("meters"),
+    ).orderBy("fault_type")

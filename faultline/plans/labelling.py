@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faultline.operators import intervals as iv
-from faultline.operators.statistics import class_distribution
+from faultline.operators.statistics import class_distribution, fault_type_summary as _fault_type_summary
 from faultline.operators.validation import register_validation
 from faultline.plans import tables
 from faultline.schema import CHANNELS, KEY, TIME
@@ -109,6 +109,13 @@ def fault_register_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return register_validation(tables.stored_register(spark, data_dir), tables.stored_readings(spark, data_dir))
 
 
+def fault_type_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per fault type of the dictionary: register rows, affected readings, meter-days and meters."""
+    return _fault_type_summary(
+        label_readings(spark, data_dir), tables.register(spark, data_dir), tables.fault_types(spark, data_dir)
+    )
+
+
 # -- DuckDB statements of the same results, over the tables registered as views ------------
 
 _CHANNEL_LIST = ", ".join(CHANNELS)
@@ -241,3 +248,25 @@ checks AS (
 )
 SELECT "check", CAST(rows AS BIGINT) AS rows FROM checks
 """
+
+FAULT_TYPE_SUMMARY_SQL = f"""
+WITH {labelled_cte()},
+per_day AS (
+  SELECT ft AS fault_type, eic, CAST(timezone('UTC', t_utc) AS DATE) AS day, count(*) AS n
+  FROM (SELECT unnest(fault_types) AS ft, eic, t_utc FROM labelled) GROUP BY ALL
+),
+usage AS (
+  SELECT fault_type, sum(n) AS readings, count(*) AS meter_days, count(DISTINCT eic) AS meters
+  FROM per_day GROUP BY fault_type
+),
+reg AS (SELECT fault_type, count(*) AS register_rows FROM usable GROUP BY fault_type),
+dict AS (SELECT CAST(fault_type AS BIGINT) AS fault_type, description FROM fault_types),
+keys AS (SELECT fault_type FROM dict UNION SELECT fault_type FROM reg UNION SELECT fault_type FROM usage)
+SELECT k.fault_type, d.description,
+       CAST(coalesce(r.register_rows, 0) AS BIGINT) AS register_rows,
+       CAST(coalesce(u.readings, 0) AS BIGINT) AS readings,
+       CAST(coalesce(u.meter_days, 0) AS BIGINT) AS meter_days,
+       CAST(coalesce(u.meters, 0) AS BIGINT) AS meters
+FROM keys k LEFT JOIN dict d USING (fault_type) LEFT JOIN reg r USING (fault_type) LEFT JOIN usage u USING (fault_type)
+ORDER BY k.fault_type
+"""
