@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 
 from faultline.functions import MICROS_PER_DAY, encode_label_set, floor_div, instant_from_wall_clock
 from faultline.schema import KEY, TIME
+from faultline.storage import materialize
 
 
 def time_bounds(readings: DataFrame, time_col: str = TIME) -> DataFrame:
@@ -282,3 +283,39 @@ def fault_matches(
         F.col("_m.start_time").alias("start_time"),
         F.col("_m.end_time").alias("end_time"),
     )
+
+
+def with_row_id(df: DataFrame, id_col: str = "row_id") -> DataFrame:
+    """Add a unique id per row, so repeated readings stay apart through a join and a group-by.
+
+    The id depends on the partitioning, so callers cut the lineage right
+    after adding it (see :func:`label_by_matches`).
+    """
+    return df.withColumn(id_col, F.monotonically_increasing_id())
+
+
+def collapse_matches(matches: DataFrame, id_col: str = "row_id") -> DataFrame:
+    """Per reading id: the sorted distinct matched fault types and the any-fault flag."""
+    grouped = matches.groupBy(id_col).agg(
+        F.array_sort(F.array_compact(F.collect_set("fault_type"))).alias("fault_types")
+    )
+    return with_fault_targets(grouped)
+
+
+def attach_labels(readings: DataFrame, labels: DataFrame, id_col: str = "row_id") -> DataFrame:
+    """Join collapsed labels back to the readings on their id (one row per reading)."""
+    return readings.join(labels, on=id_col, how="inner").drop(id_col)
+
+
+def label_by_matches(readings: DataFrame, register: DataFrame, key: str = KEY, time_col: str = TIME) -> DataFrame:
+    """Label readings the explicit way: left interval join, collapse per reading, join back.
+
+    Gives the same rows as :func:`label_readings` but shuffles the readings
+    twice (group-by and join on the row id); it is kept as an independent
+    statement of the labelling rule to check the packed join against.
+    """
+    ided = materialize(with_row_id(readings), "readings-with-id")
+    bounds = ided.agg(F.min(time_col).alias("lo"), F.max(time_col).alias("hi")).first()
+    closed = close_intervals(register, F.lit(bounds["lo"]), F.lit(bounds["hi"]))
+    matches = fault_matches(ided.select(key, time_col, "row_id"), closed, key, time_col, strategy="shuffle")
+    return attach_labels(ided, collapse_matches(matches))

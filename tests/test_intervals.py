@@ -147,3 +147,14 @@ def test_labels_match_brute_force(spark, faults, points):
                     types.add(k)
         want.append((e or "", str(at(t)), tuple(sorted(types))))
     assert got_rows == sorted(want)
+
+
+def test_explicit_match_collapse_and_join_agrees(spark, data_root):
+    from faultline.operators.intervals import label_by_matches
+    from faultline.plans import tables
+
+    odd = f"{data_root}/odd"
+    rd, reg = tables.readings(spark, odd), tables.register(spark, odd)
+    a = label_readings(rd, reg, strategy="broadcast")
+    b = label_by_matches(rd, reg).select(*a.columns)
+    assert sorted(map(str, a.collect())) == sorted(map(str, b.collect()))
