@@ -153,14 +153,20 @@ def packed_size_bytes(packed: DataFrame, key: str = KEY, n_fields: int = 1) -> i
     return int(row["rows"]) * 64 + int(row["key_chars"]) * 2 + int(row["entries"]) * (32 + 16 * n_fields)
 
 
+_SIZE_UNITS = {"b": 1, "k": 1 << 10, "kb": 1 << 10, "m": 1 << 20, "mb": 1 << 20, "g": 1 << 30, "gb": 1 << 30}
+
+
 def _broadcast_limit(df: DataFrame, limit: int | None) -> int:
+    """The byte limit for broadcasting the packed register: ``limit`` or the session's threshold."""
     if limit is not None:
         return limit
-    conf = df.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760")
+    text = str(df.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760")).strip().lower()
+    number = text.rstrip("bkmg")
+    unit = text[len(number):] or "b"
     try:
-        return int(str(conf).lower().replace("b", "")) if str(conf).strip() else 10485760
+        return int(float(number) * _SIZE_UNITS.get(unit, 1))
     except ValueError:
-        return 10485760
+        return 10 << 20
 
 
 def attach_intervals(
