@@ -179,6 +179,7 @@ def attach_intervals(
     strategy: str = "auto",
     broadcast_limit_bytes: int | None = None,
     n_fields: int = 1,
+    salt: int = 1,
 ) -> DataFrame:
     """Add ``_active``: the packed intervals whose bounds contain each point's time.
 
@@ -186,6 +187,12 @@ def attach_intervals(
     broadcasts only when the estimated size of ``packed`` is within
     ``broadcast_limit_bytes`` (default: the session's broadcast threshold).
     One output row per input row.
+
+    With the shuffle strategy, ``salt > 1`` splits every ``(key, bucket)``
+    of the points into ``salt`` sub-keys by row position, and lists the
+    packed intervals once per sub-key, so a bucket holding a large share of
+    the rows is spread over ``salt`` tasks even where adaptive skew handling
+    is switched off. The packed side grows ``salt`` times; it is the small side.
     """
     if strategy not in ("auto", "broadcast", "shuffle"):
         raise ValueError(f"unknown strategy {strategy!r}")
@@ -200,7 +207,13 @@ def attach_intervals(
         F.least(F.greatest(floor_div(t_us, bucket_micros).cast("int"), F.lit(rng.lo)), F.lit(rng.hi)),
     )
     left = points.withColumn("_t_us", t_us).withColumn("_bucket", bucket)
-    joined = left.join(right, on=[key, "_bucket"], how="left")
+    on = [key, "_bucket"]
+    if strategy == "shuffle" and salt > 1:
+        # The salt follows the row's position, not its content, so even exact copies are spread.
+        left = left.withColumn("_salt", F.pmod(F.monotonically_increasing_id(), F.lit(salt)))
+        right = packed.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(salt - 1).cast("long"))))
+        on = [key, "_bucket", "_salt"]
+    joined = left.join(right, on=on, how="left")
     active = F.filter(
         F.coalesce(F.col("_ivs"), F.array()),
         lambda iv: (iv["start_us"].isNull() | (iv["start_us"] <= F.col("_t_us")))
@@ -219,6 +232,7 @@ def label_readings(
     bucket_micros: int = MICROS_PER_DAY,
     strategy: str = "auto",
     broadcast_limit_bytes: int | None = None,
+    salt: int = 1,
 ) -> DataFrame:
     """Attach to every reading the set of faults active at its time.
 
@@ -240,7 +254,7 @@ def label_readings(
     rng = bucket_range(ivs, bucket_micros, time_range)
     packed = pack_intervals(ivs, ["fault_type"], rng, key, bucket_micros, distinct=True)
     attached = attach_intervals(
-        readings, packed, rng, key, time_col, bucket_micros, strategy, broadcast_limit_bytes, n_fields=1
+        readings, packed, rng, key, time_col, bucket_micros, strategy, broadcast_limit_bytes, n_fields=1, salt=salt
     )
     return with_fault_targets(attached.withColumn("fault_types", F.array_sort(F.array_distinct(F.transform("_active", lambda iv: iv["fault_type"]))))).drop("_active")
 

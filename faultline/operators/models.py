@@ -11,8 +11,10 @@ scores all models of a comparison.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+from pyspark import inheritable_thread_target
 from pyspark.ml.classification import (
     DecisionTreeClassifier,
     GBTClassifier,
@@ -134,20 +136,30 @@ def compare_models(
     label_col: str,
     models: dict[str, Callable[[], object]],
     keep: list[str],
+    parallelism: int | None = None,
 ) -> Comparison:
     """Fit every model on the same assembled rows, score the test rows and rank the models.
 
     The assembled training and test sets are materialised once and shared
-    by all fits, so each fit iterates over a cut lineage.
+    by all fits, so each fit iterates over a cut lineage. Up to
+    ``parallelism`` fits (default: all) run at the same time from driver
+    threads, as MLlib's model-selection tools do; each fit is still a
+    distributed Spark job, and iterative learners on small data no longer
+    wait for one another's job scheduling.
     """
     tr, te = training_sets(train, test, features, label_col)
-    scored = []
-    for name, make in models.items():
+
+    def fit_and_score(item):
+        name, make = item
         model = make().fit(tr)
         out = model.transform(te).select(
             F.lit(name).alias("model"), *keep, F.col("prediction").cast("double").alias("prediction")
         )
-        scored.append(materialize(out, "predictions"))
+        return materialize(out, "predictions")
+
+    workers = max(1, parallelism or len(models))
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        scored = list(pool.map(inheritable_thread_target(tr.sparkSession)(fit_and_score), models.items()))
     predictions = scored[0]
     for s in scored[1:]:
         predictions = predictions.unionByName(s)

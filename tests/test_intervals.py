@@ -158,3 +158,13 @@ def test_explicit_match_collapse_and_join_agrees(spark, data_root):
     a = label_readings(rd, reg, strategy="broadcast")
     b = label_by_matches(rd, reg).select(*a.columns)
     assert sorted(map(str, a.collect())) == sorted(map(str, b.collect()))
+
+
+def test_salted_shuffle_join_agrees(spark, data_root):
+    from faultline.plans import tables
+
+    odd = f"{data_root}/odd"
+    rd, reg = tables.readings(spark, odd), tables.register(spark, odd)
+    a = label_readings(rd, reg, strategy="broadcast")
+    b = label_readings(rd, reg, strategy="shuffle", salt=5)
+    assert sorted(map(str, a.collect())) == sorted(map(str, b.collect()))
