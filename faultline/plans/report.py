@@ -7,6 +7,9 @@ leaderboards of the binary and multiclass classifiers are returned.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,9 +31,22 @@ from faultline.storage import work_dir
 METRICS = ["accuracy", "precision", "recall", "f1", "mcc"]
 
 
+def fit_both_targets(study: Study) -> None:
+    """Fit the binary and the multiclass comparison at the same time.
+
+    Both start from the same split, which is built first; afterwards the two
+    model selections are independent Spark jobs run from two driver threads.
+    """
+    study.split.count()
+    work = inheritable_thread_target(study.spark)(study.comparison)
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        list(pool.map(work, ["binary", "multiclass"]))
+
+
 def study_reports(study: Study) -> dict[str, DataFrame]:
     """Every intermediate report of the study, by name (lazy DataFrames)."""
     spark = study.spark
+    fit_both_targets(study)
     readings = study.stored_readings
     sample = stratified_sample(study.labelled, "target_binary", 0.10, seed=study.seed)
     split = study.split
