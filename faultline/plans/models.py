@@ -3,14 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from faultline.operators import evaluation as ev
 from faultline.operators.models import top_features
 from faultline.plans.study import Study
 
-METRICS = ["accuracy", "precision", "recall", "f1", "mcc"]
-
 
 def binary_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Random-forest importance of every day feature for whether a day is faulty."""
