@@ -21,8 +21,15 @@ def reading_time_range(readings: DataFrame, time_col: str = TIME) -> tuple[int |
 
 
 def labelled(readings: DataFrame, register: DataFrame, strategy: str = "auto") -> DataFrame:
-    """Label prepared readings against a loaded register (see :func:`faultline.operators.intervals.label_readings`)."""
-    return iv.label_readings(readings, register, time_range=reading_time_range(readings), strategy=strategy)
+    """Label prepared readings against a loaded register (see :func:`faultline.operators.intervals.label_readings`).
+
+    The time range comes from the plain scan (pruned to the time column);
+    the rows are then spread over all cores if the scan alone would not use
+    them, before the per-row work of labelling.
+    """
+    time_range = reading_time_range(readings)
+    spread = tables.spread_small_input(readings, KEY, TIME)
+    return iv.label_readings(spread, register, time_range=time_range, strategy=strategy)
 
 
 def scan_readings(spark: SparkSession, data_dir: str) -> DataFrame:

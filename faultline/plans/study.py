@@ -19,11 +19,10 @@ from pyspark.sql import functions as F
 from faultline.operators import cleaning as cl
 from faultline.operators import features as feat
 from faultline.operators import models as ml
-from faultline.operators.intervals import label_readings
 from faultline.operators.profiles import DEFAULT_MIN_SAMPLES, daily_labels, daily_profiles
 from faultline.operators.sampling import DEFAULT_SEED, stratified_split
 from faultline.plans import tables
-from faultline.plans.labelling import reading_time_range
+from faultline.plans.labelling import labelled
 from faultline.schema import CHANNELS, daily_feature_names
 from faultline.storage import materialize
 
@@ -70,9 +69,7 @@ class Study:
     # -- readings ---------------------------------------------------------------
     @cached_property
     def labelled(self) -> DataFrame:
-        return label_readings(
-            self.readings, self.register, time_range=reading_time_range(self.readings), strategy=self.strategy
-        )
+        return labelled(self.readings, self.register, strategy=self.strategy)
 
     @cached_property
     def cleaned(self) -> cl.Cleaned:
