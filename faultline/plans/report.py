@@ -38,6 +38,8 @@ def fit_both_targets(study: Study) -> None:
     model selections are independent Spark jobs run from two driver threads.
     """
     study.split.count()
+    # Touch the shared lazy stages once, so the two threads only read them.
+    study.train, study.test, study._importances, study._comparisons
     work = inheritable_thread_target(study.spark)(study.comparison)
     with ThreadPoolExecutor(max_workers=2) as pool:
         list(pool.map(work, ["binary", "multiclass"]))
