@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from faultline.operators import cleaning as cl
@@ -10,6 +12,8 @@ from faultline.plans import tables
 from faultline.plans.labelling import labelled, labelled_cte
 from faultline.schema import CHANNELS
 
+log = logging.getLogger(__name__)
+
 
 def channel_missing_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number of NULL-or-NaN values per channel over all readings."""
@@ -68,8 +72,19 @@ def impute_channel_medians(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cleaned(spark: SparkSession, data_dir: str, exact: bool = False) -> cl.Cleaned:
+    """Labelled readings cleaned with global fences and medians; the fitted values are logged."""
     readings, lab = _labelled(spark, data_dir)
-    return cl.clean_channels(lab, exact=exact, fit_on=readings)
+    return report_fit(cl.clean_channels(lab, exact=exact, fit_on=readings))
+
+
+def report_fit(out: cl.Cleaned) -> cl.Cleaned:
+    """Log the fences (attribute, q1, q3, lower, upper) and median fitted for every channel."""
+    for f in out.fences:
+        log.info(
+            "fence %s: q1=%r q3=%r lower=%r upper=%r median=%r",
+            f.attribute, f.q1, f.q3, f.lower, f.upper, out.medians[f.attribute],
+        )
+    return out
 
 
 def clean_readings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,6 +22,7 @@ from faultline.operators import models as ml
 from faultline.operators.profiles import DEFAULT_MIN_SAMPLES, daily_labels, daily_profiles
 from faultline.operators.sampling import DEFAULT_SEED, stratified_split
 from faultline.plans import tables
+from faultline.plans.cleaning import report_fit
 from faultline.plans.labelling import labelled
 from faultline.schema import CHANNELS, daily_feature_names
 from faultline.storage import materialize
@@ -73,7 +74,7 @@ class Study:
 
     @cached_property
     def cleaned(self) -> cl.Cleaned:
-        return cl.clean_channels(self.labelled, exact=self.exact, fit_on=self.readings)
+        return report_fit(cl.clean_channels(self.labelled, exact=self.exact, fit_on=self.readings))
 
     # -- days -------------------------------------------------------------------
     @cached_property
