@@ -78,3 +78,13 @@ def window_hashes(codes: np.ndarray, length: int) -> np.ndarray:
         np.cumsum(part * up[: len(part)], out=total[1:])
         out[lo:hi] = mix((total[length:] - total[:-length]) * down[: hi - lo])
     return out
+
+
+def sampled(raw: np.ndarray, bits: int) -> np.ndarray:
+    """Positions whose next eight bytes hash to zero; one in 2**bits of all."""
+    found = [np.zeros(0, np.int64)]
+    for shift in range(min(8, max(0, len(raw) - 7))):
+        grams = raw[shift : shift + (len(raw) - shift) // 8 * 8].view(np.uint64)
+        hit = np.flatnonzero((grams * np.uint64(BASE)) >> np.uint64(64 - bits) == 0)
+        found.append(hit * 8 + shift)
+    return np.sort(np.concatenate(found))

@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faultline.llm.anchor_dedup import remove_shared_passages
+from faultline.llm.chunk_bpe import decode_ids, encode_texts
+from faultline.llm.id_files import read_id_files, write_id_files
+from faultline.llm.packing import pack_documents
 from faultline.llm.suffix_dedup import remove_shared_bytes
+from faultline.storage import work_dir
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,3 +30,36 @@ def byte_dedup_digest(spark: SparkSession, data_dir: str) -> DataFrame:
     """What stays of each document when 200-byte strings found elsewhere are removed."""
     kept = remove_shared_bytes(documents(spark, data_dir).select("doc_id", "text"))
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def tokenizer_file(name: str) -> str:
+    """A tokenizer of the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def id_file_digest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all documents' token ids to files and report what reading them back gives."""
+    path = work_dir(spark, "ids")
+    write_id_files(documents(spark, data_dir), path, tokenizer_file("word_bpe_49k.json"))
+    ids = read_id_files(spark, path)
+    return ids.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def packing_digest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in the training sequences."""
+    packed = pack_documents(documents(spark, data_dir), tokenizer_file("word_bpe_49k.json"))
+    crc = F.crc32("ids").alias("ids_crc32")
+    place = ("doc_tokens", "sequence_id", "offset", "sequence_length", "step_group")
+    return packed.select("doc_id", "start", "length", crc, *place)
+
+
+def byte_bpe_digest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Token ids of each document, and the text that they decode to, as hashes."""
+    tokenizer = tokenizer_file("byte_bpe_50k.json")
+    ids = encode_texts(documents(spark, data_dir).select("doc_id", "text"), tokenizer)
+    return decode_ids(ids, tokenizer).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
+    )

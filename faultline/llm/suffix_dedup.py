@@ -32,7 +32,7 @@ from faultline.llm.blocks import (
     unpack,
     utf8,
 )
-from faultline.llm.hashing import BASE, mix, span_hashes
+from faultline.llm.hashing import BASE, mix, sampled, span_hashes
 
 #: One suffix in 2**SAMPLE_BITS is sampled.
 SAMPLE_BITS = 5
@@ -45,19 +45,6 @@ def ranges(first: np.ndarray, last: np.ndarray) -> np.ndarray:
     return np.repeat(first - np.cumsum(size) + size, size) + np.arange(size.sum())
 
 
-def sampled(raw: np.ndarray) -> np.ndarray:
-    """Positions whose next eight bytes, as a number, hash to zero."""
-    n = len(raw) - 7
-    if n <= 0:
-        return np.zeros(0, np.int64)
-    found = []
-    for shift in range(min(8, n)):
-        grams = raw[shift : shift + (len(raw) - shift) // 8 * 8].view(np.uint64)
-        hit = np.flatnonzero((grams * np.uint64(BASE)) >> np.uint64(64 - SAMPLE_BITS) == 0)
-        found.append(hit * 8 + shift)
-    return np.sort(np.concatenate(found))
-
-
 class Stretches:
     """The bytes of one block, cut into stretches of window starts that end at a sampled suffix."""
 
@@ -66,7 +53,7 @@ class Stretches:
         self.raw, self.offsets = utf8(self.table.column(column))
         self.window, self.q = window, max(8, window // 3)
         ends, lengths = self.offsets[1:], np.diff(self.offsets)
-        samples = sampled(self.raw)
+        samples = sampled(self.raw, SAMPLE_BITS)
         doc = np.searchsorted(self.offsets, samples, "right") - 1
         samples = samples[(samples + self.q <= ends[doc]) & (lengths[doc] >= window)]
         # Behind its last sample, a document's windows form a stretch of their own, which names no bucket.
