@@ -11,6 +11,7 @@ from faultline.llm.anchor_dedup import remove_shared_passages
 from faultline.llm.chunk_bpe import decode_ids, encode_texts
 from faultline.llm.id_files import read_id_files, write_id_files
 from faultline.llm.packing import pack_documents
+from faultline.llm.quality_rules import passes, rule_ledger
 from faultline.llm.suffix_dedup import remove_shared_bytes
 from faultline.storage import work_dir
 
@@ -63,3 +64,10 @@ def byte_bpe_digest(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
         F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
     )
+
+
+def quality_rule_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measurements of each document, the rules that it fails, and whether it stays under the current policy."""
+    ledger = rule_ledger(documents(spark, data_dir))
+    base_failed = ~passes("base")
+    return ledger.withColumns({"base_failed": base_failed, "kept": ~base_failed & passes("v1")})
