@@ -59,6 +59,19 @@ def utf8(column: pa.ChunkedArray | pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def pieces(batch: pa.RecordBatch, offsets: np.ndarray, most: int = BLOCK_BYTES) -> Iterator[tuple[pa.RecordBatch, int]]:
+    """Consecutive rows of a batch that together span at most ``most`` (or one row), and how much they span.
+
+    ``offsets`` says where each row's bytes or items start. Arrow batches hold
+    thousands of texts; smaller pieces keep a task's memory small.
+    """
+    first = 0
+    while first < batch.num_rows:
+        last = max(int(np.searchsorted(offsets, offsets[first] + most, "right")) - 1, first + 1)
+        yield batch.slice(first, last - first), int(offsets[last] - offsets[first])
+        first = last
+
+
 def text_blocks(docs: DataFrame, text: str = "text", block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Write the documents as blocks with all their columns; see the module's description.
 
@@ -71,18 +84,12 @@ def text_blocks(docs: DataFrame, text: str = "text", block_bytes: int = BLOCK_BY
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 32
         for batch in batches:
-            _, offsets = utf8(batch.column(at))
-            first = 0
-            while first < batch.num_rows:
-                last = int(np.searchsorted(offsets, offsets[first] + block_bytes, "right")) - 1
-                last = min(max(last, first + 1), batch.num_rows)
-                size = int(offsets[last] - offsets[first])
-                payload = pack(batch.slice(first, last - first))
+            for piece, size in pieces(batch, utf8(batch.column(at))[1], block_bytes):
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([number]), pa.array([size]), pa.array([payload], pa.binary())],
+                    [pa.array([number]), pa.array([size]), pa.array([pack(piece)], pa.binary())],
                     ["block", "n_bytes", "payload"],
                 )
-                number, first = number + 1, last
+                number += 1
 
     return materialize(docs.mapInArrow(split, BLOCK_SCHEMA), "blocks")
 

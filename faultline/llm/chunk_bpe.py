@@ -18,13 +18,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from faultline.llm.blocks import schema_with, set_columns, utf8
+from faultline.llm.blocks import pieces, schema_with, set_columns, utf8
 from faultline.llm.hashing import sampled
 
 #: A chunk ends at one position in 2**CHUNK_BITS.
 CHUNK_BITS = 8
 #: Distinct words that a task remembers; it starts anew beyond them.
-MOST_KNOWN = 1 << 20
+MOST_KNOWN = 1 << 19
 
 def _classes() -> np.ndarray:
     """For each byte value: 1, it may end a word; 2, it may end punctuation; 4, a word ends before it; 8, both do."""
@@ -122,14 +122,10 @@ class ChunkEncoder:
         before = np.concatenate([[0], np.cumsum(sizes)])
         return take(ids, starts[chunk], sizes), before[np.searchsorted(ends, offsets)]
 
-    def vocabulary(self) -> tuple[np.ndarray, np.ndarray]:
-        """The bytes of all ids of a byte-level tokenizer, one after another, and where each id starts."""
-        plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-        other = [x for x in range(256) if x not in plain]
-        byte = {chr(x): x for x in plain} | {chr(256 + i): x for i, x in enumerate(other)}
-        size = self.tokenizer.get_vocab_size(with_added_tokens=True)
-        tokens = [bytes(byte[c] for c in self.tokenizer.id_to_token(i) or "") for i in range(size)]
-        return np.frombuffer(b"".join(tokens), np.uint8), np.cumsum([0, *map(len, tokens)])
+
+def list_ends(column: pa.Array) -> np.ndarray:
+    """Where each row's items start among all items, and where the last end."""
+    return np.concatenate([[0], np.cumsum(column.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))])
 
 
 @lru_cache(maxsize=2)
@@ -140,7 +136,16 @@ def encoder(path: str) -> ChunkEncoder:
 
 @lru_cache(maxsize=2)
 def vocabulary(path: str) -> tuple[np.ndarray, np.ndarray]:
-    return encoder(path).vocabulary()
+    """The bytes of all ids of a byte-level tokenizer file, one after another, and where each id starts."""
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(path)
+    plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    other = [x for x in range(256) if x not in plain]
+    byte = {chr(x): x for x in plain} | {chr(256 + i): x for i, x in enumerate(other)}
+    size = tokenizer.get_vocab_size(with_added_tokens=True)
+    tokens = [bytes(byte[c] for c in tokenizer.id_to_token(i) or "") for i in range(size)]
+    return np.frombuffer(b"".join(tokens), np.uint8), np.cumsum([0, *map(len, tokens)])
 
 
 def encode_texts(docs: DataFrame, tokenizer: str, text: str = "text", ids: str = "ids") -> DataFrame:
@@ -150,7 +155,8 @@ def encode_texts(docs: DataFrame, tokenizer: str, text: str = "text", ids: str =
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        texts = (x for batch in batches for x, _ in pieces(batch, utf8(batch.column(text))[1]))
+        for batch in texts:
             table = pa.Table.from_batches([batch])
             found, starts = encoder(tokenizer).encode(table[text])
             lists = pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(found.view(np.int32)))
@@ -167,13 +173,12 @@ def decode_ids(encoded: DataFrame, tokenizer: str, ids: str = "ids", text: str =
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         raw, starts = vocabulary(tokenizer)
-        for batch in batches:
+        coded = (x for batch in batches for x, _ in pieces(batch, list_ends(batch.column(ids)), 1 << 20))
+        for batch in coded:
             table = pa.Table.from_batches([batch])
-            lists = table[ids].combine_chunks()
-            found = lists.flatten().to_numpy()
-            counts = lists.value_lengths().fill_null(0).to_numpy()
+            found = batch.column(ids).flatten().to_numpy()
             sizes = np.diff(starts)[found]
-            ends = np.concatenate([[0], np.cumsum(sizes)])[np.concatenate([[0], np.cumsum(counts)])]
+            ends = np.concatenate([[0], np.cumsum(sizes)])[list_ends(batch.column(ids))]
             texts = cut_at(take(raw, starts[found], sizes), ends)
             try:
                 texts = texts.cast(pa.large_string())

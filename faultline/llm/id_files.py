@@ -21,9 +21,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faultline.llm import range_coder
+from faultline.llm.blocks import pieces, utf8
 from faultline.llm.chunk_bpe import encoder
 
-SEGMENT_IDS = 4 << 20
+#: Text bytes of a segment.
+SEGMENT_BYTES = 12 << 20
 CODED = "n bigint, checksums binary, sizes binary, words binary"
 
 
@@ -39,32 +41,21 @@ def write_id_files(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, before = TaskContext.get().partitionId(), 0
-        for batch in batches:
+        texts = (x for batch in batches for x, _ in pieces(batch, utf8(batch.column(1))[1], SEGMENT_BYTES))
+        for batch in texts:
             ids, starts = encoder(tokenizer).encode(batch.column(1))
-            ids = np.insert(ids, starts[1:], end_id)
-            starts = starts + np.arange(len(starts))
-            first = 0
-            while first < batch.num_rows:
-                last = int(np.searchsorted(starts, starts[first] + SEGMENT_IDS, "right")) - 1
-                last = max(last, first + 1)
-                coded = range_coder.encode(ids[starts[first] : starts[last]])
-                row = {
-                    "part": part,
-                    "first": before,
-                    "keys": batch.column(0)[first:last],
-                    "lengths": pa.array(np.diff(starts[first : last + 1])),
-                } | coded
-                names = ["keys", "lengths"]
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.ListArray.from_arrays(pa.array([0, last - first], pa.int32()), row[x])
-                        if x in names
-                        else pa.array([row[x]])
-                        for x in row
-                    ],
-                    list(row),
-                )
-                before, first = before + coded["n"], last
+            coded = range_coder.encode(np.insert(ids, starts[1:], end_id))
+            lists = [batch.column(0), pa.array(np.diff(starts) + 1)]
+            yield pa.RecordBatch.from_arrays(
+                [
+                    pa.array([part]),
+                    pa.array([before]),
+                    *(pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), x) for x in lists),
+                    *(pa.array([x]) for x in coded.values()),
+                ],
+                ["part", "first", "keys", "lengths", *coded],
+            )
+            before += coded["n"]
 
     wanted = docs.select(F.col(key), F.col(text))
     spread = F.xxhash64(F.col(text))  # lets a key with very many rows fill several files

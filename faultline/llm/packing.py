@@ -9,7 +9,8 @@
    tier's own length, and the tiers' ends into the fewest longer ones.
 4. Sequences are dealt to step groups of equal numbers of tokens.
 
-Only the last sequence of a task's batch of documents can need padding.
+Documents are packed some megabytes at a time. Only the last sequence of these
+can need padding.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
+from faultline.llm.blocks import pieces, utf8
 from faultline.llm.chunk_bpe import encoder
 
 TIERS = (256, 512, 1024, 2048)
@@ -99,7 +101,8 @@ def pack_documents(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         before = TaskContext.get().partitionId() << 32
-        for batch in batches:
+        texts = (x for batch in batches for x, _ in pieces(batch, utf8(batch.column(1))[1]))
+        for batch in texts:
             ids, starts = encoder(tokenizer).encode(batch.column(1))
             ids = np.insert(ids, starts[1:], end_id).astype("<u4")
             starts = starts + np.arange(len(starts))
