@@ -11,6 +11,7 @@ from faultline.llm.anchor_dedup import remove_shared_passages
 from faultline.llm.chunk_bpe import decode_ids, encode_texts
 from faultline.llm.id_files import read_id_files, write_id_files
 from faultline.llm.packing import pack_documents
+from faultline.llm.quality_model import quality_scores
 from faultline.llm.quality_rules import passes, rule_ledger
 from faultline.llm.suffix_dedup import remove_shared_bytes
 from faultline.storage import work_dir
@@ -71,3 +72,9 @@ def quality_rule_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     ledger = rule_ledger(documents(spark, data_dir))
     base_failed = ~passes("base")
     return ledger.withColumns({"base_failed": base_failed, "kept": ~base_failed & passes("v1")})
+
+
+def quality_classifier_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality score of each document; those of 0.3 or more are taken for good."""
+    scores = quality_scores(documents(spark, data_dir), spark.read.parquet(f"{data_dir}/labels.parquet"))
+    return scores.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
