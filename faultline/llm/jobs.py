@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from faultline.llm.anchor_dedup import remove_shared_passages
 from faultline.llm.chunk_bpe import decode_ids, encode_texts
 from faultline.llm.id_files import read_id_files, write_id_files
+from faultline.llm.neighbour_graph import nearest
 from faultline.llm.packing import pack_documents
 from faultline.llm.quality_model import quality_scores
 from faultline.llm.quality_rules import passes, rule_ledger
@@ -78,3 +79,8 @@ def quality_classifier_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality score of each document; those of 0.3 or more are taken for good."""
     scores = quality_scores(documents(spark, data_dir), spark.read.parquet(f"{data_dir}/labels.parquet"))
     return scores.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest embeddings of every twentieth one."""
+    return nearest(spark.read.parquet(f"{data_dir}/embeddings.parquet"), "vec_id % 20 = 0")
