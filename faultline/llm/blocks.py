@@ -75,21 +75,21 @@ def pieces(batch: pa.RecordBatch, offsets: np.ndarray, most: int = BLOCK_BYTES)
 def text_blocks(docs: DataFrame, text: str = "text", block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Write the documents as blocks with all their columns; see the module's description.
 
-    Columns: block (a number of its own), n_bytes (of text), payload (for
-    ``unpack``). Blocks follow each other in the order in which the documents
-    are stored. A document longer than ``block_bytes`` is a block of its own.
+    Columns: block (the number of its first row; the next rows have the next
+    numbers), n_bytes (of text), payload (for ``unpack``). Numbers ascend in the
+    order in which the documents are stored. A document longer than ``block_bytes`` is a block of its own.
     """
     at = docs.columns.index(text)
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        number = TaskContext.get().partitionId() << 32
+        number = TaskContext.get().partitionId() << 40
         for batch in batches:
             for piece, size in pieces(batch, utf8(batch.column(at))[1], block_bytes):
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([number]), pa.array([size]), pa.array([pack(piece)], pa.binary())],
                     ["block", "n_bytes", "payload"],
                 )
-                number += 1
+                number += piece.num_rows
 
     return materialize(docs.mapInArrow(split, BLOCK_SCHEMA), "blocks")
 
@@ -112,7 +112,7 @@ def distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def shared_keys(
-    blocks: DataFrame, keys: Callable[[dict], np.ndarray], name: str, buckets: int, later: bool = False
+    blocks: DataFrame, keys: Callable[[dict], np.ndarray], name: str, buckets: int
 ) -> DataFrame:
     """Add a column ``name`` that says which keys of a block also lie in another block.
 
@@ -120,8 +120,7 @@ def shared_keys(
     with one row per key and one or two columns; what the second column holds is
     the key's value. ``key_flags`` reads the new column. Each block sends a row
     once however often it has it, so a key that fills a third of the corpus
-    costs a few bytes per block. With ``later``, the first block that has a key
-    doesn't count it as shared.
+    costs a few bytes per block.
     """
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -147,13 +146,10 @@ def shared_keys(
         sizes = group["n"].to_numpy()
         every = np.frombuffer(b"".join(group["keys"].to_pylist()), np.uint64).reshape(sizes.sum(), -1)
         rows, at, count = distinct(every)
-        elsewhere = count[at] > 1
-        if later:
-            first = np.full(len(rows), len(every))
-            np.minimum.at(first, at, np.arange(len(every)))
-            elsewhere[first] = False
+        first = np.full(len(rows), len(every))
+        np.minimum.at(first, at, np.arange(len(every)))
         _, key, values = distinct(rows[:, :1])
-        flags = np.stack([elsewhere, values[key][at] > 1])
+        flags = np.stack([count[at] > 1, values[key][at] > 1, first[at] < np.arange(len(every))])
         bits = [np.packbits(x).tobytes() for x in np.split(flags, np.cumsum(sizes)[:-1], axis=1)]
         return group.select(["block", "bucket", "n"]).append_column("bits", pa.array(bits, pa.binary()))
 
@@ -167,18 +163,21 @@ def shared_keys(
     return blocks.join(materialize(found, "flags").hint("shuffle_hash"), "block", "left")
 
 
-def key_flags(keys: np.ndarray, flags: list[dict] | None) -> tuple[np.ndarray, np.ndarray]:
+def key_flags(keys: np.ndarray, flags: list[dict] | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For each of a block's keys, given as to ``shared_keys``, what that found out.
 
     First, whether the row also stands anywhere else, in this block or another;
-    then, whether its key also occurs with another value.
+    then, whether its key also occurs with another value; last, whether the row
+    also stands before, in this block or an earlier one.
     """
     if not len(keys):
-        return np.zeros(0, bool), np.zeros(0, bool)
+        return np.zeros(0, bool), np.zeros(0, bool), np.zeros(0, bool)
     _, at, count = distinct(keys)
-    bits = [np.unpackbits(np.frombuffer(x["bits"], np.uint8), count=2 * x["n"]).reshape(2, -1) for x in flags]
-    elsewhere, other = np.concatenate(bits, axis=1).astype(bool)
-    return (elsewhere | (count > 1))[at], other[at]
+    bits = [np.unpackbits(np.frombuffer(x["bits"], np.uint8), count=3 * x["n"]).reshape(3, -1) for x in flags]
+    elsewhere, other, earlier = np.concatenate(bits, axis=1).astype(bool)
+    first = np.full(len(count), len(keys))
+    np.minimum.at(first, at, np.arange(len(keys)))
+    return (elsewhere | (count > 1))[at], other[at], earlier[at] | (first[at] < np.arange(len(keys)))
 
 
 def map_blocks(blocks: DataFrame, work: Callable[[dict], pa.Table], schema) -> DataFrame:

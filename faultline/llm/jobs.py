@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from faultline.llm.anchor_dedup import remove_shared_passages
 from faultline.llm.chunk_bpe import decode_ids, encode_texts
 from faultline.llm.id_files import read_id_files, write_id_files
+from faultline.llm.line_dedup import remove_repeated_lines
 from faultline.llm.neighbour_graph import nearest
 from faultline.llm.packing import pack_documents
 from faultline.llm.quality_model import quality_scores
@@ -84,3 +85,8 @@ def quality_classifier_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 nearest embeddings of every twentieth one."""
     return nearest(spark.read.parquet(f"{data_dir}/embeddings.parquet"), "vec_id % 20 = 0")
+
+
+def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents without the runs of lines that stand earlier in the corpus."""
+    return remove_repeated_lines(documents(spark, data_dir))

@@ -81,7 +81,7 @@ class Stretches:
 
     def open_windows(self, row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Whether each stretch repeats as a whole; starts and keys of the windows to be refined."""
-        repeats, mixed = key_flags(self.keys(), row["buckets"])
+        repeats, mixed, _ = key_flags(self.keys(), row["buckets"])
         # Windows far ahead of their sample don't hold its q bytes, so the bucket tells nothing about them.
         far = np.minimum(self.last, self.at - (self.window - self.q))
         starts = ranges(self.first, np.where(self.named & ~mixed, far, self.last))
