@@ -148,42 +148,44 @@ def vocabulary(path: str) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(b"".join(tokens), np.uint8), np.cumsum([0, *map(len, tokens)])
 
 
-def encode_texts(docs: DataFrame, tokenizer: str, text: str = "text", ids: str = "ids") -> DataFrame:
-    """Replace ``text`` by an array of token ids, as the tokenizer file gives them without special tokens.
+def encode_column(texts: pa.Array, tokenizer: str) -> pa.ListArray:
+    """The token ids of each text, as the tokenizer file gives them without special tokens (NULL: none)."""
+    found, starts = encoder(tokenizer).encode(texts)
+    return pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(found.view(np.int32)))
 
-    NULL and empty texts have no ids. An input column named ``ids`` is replaced.
-    """
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        texts = (x for batch in batches for x, _ in pieces(batch, utf8(batch.column(text))[1]))
-        for batch in texts:
-            table = pa.Table.from_batches([batch])
-            found, starts = encoder(tokenizer).encode(table[text])
-            lists = pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(found.view(np.int32)))
-            yield from set_columns(table.drop_columns([text]), {ids: lists}).to_batches()
-
-    return docs.mapInArrow(run, schema_with(docs.drop(text), f"`{ids}` array<int>"))
 
-
-def decode_ids(encoded: DataFrame, tokenizer: str, ids: str = "ids", text: str = "decoded") -> DataFrame:
-    """Add the text of the token ids of a byte-level tokenizer; special tokens appear by name.
+def decode_column(ids: pa.ListArray, tokenizer: str) -> pa.Array:
+    """The text of token ids of a byte-level tokenizer; special tokens appear by name.
 
     Bytes that form no character become U+FFFD. NULL has no text.
     """
+    raw, starts = vocabulary(tokenizer)
+    found = ids.flatten().to_numpy()
+    sizes = np.diff(starts)[found]
+    texts = cut_at(take(raw, starts[found], sizes), np.concatenate([[0], np.cumsum(sizes)])[list_ends(ids)])
+    try:
+        texts = texts.cast(pa.large_string())
+    except pa.ArrowInvalid:
+        texts = pa.array([x.decode("utf-8", "replace") for x in texts.to_pylist()], pa.large_string())
+    return texts.cast(pa.string())
+
+
+def encode_texts(
+    docs: DataFrame, tokenizer: str, text: str = "text", ids: str = "ids", decoded: str | None = None
+) -> DataFrame:
+    """Replace ``text`` by an array of token ids; see ``encode_column``.
+
+    ``decoded`` names a further column for the text that the ids decode to.
+    Input columns of these names are replaced.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        raw, starts = vocabulary(tokenizer)
-        coded = (x for batch in batches for x, _ in pieces(batch, list_ends(batch.column(ids)), 1 << 20))
-        for batch in coded:
-            table = pa.Table.from_batches([batch])
-            found = batch.column(ids).flatten().to_numpy()
-            sizes = np.diff(starts)[found]
-            ends = np.concatenate([[0], np.cumsum(sizes)])[list_ends(batch.column(ids))]
-            texts = cut_at(take(raw, starts[found], sizes), ends)
-            try:
-                texts = texts.cast(pa.large_string())
-            except pa.ArrowInvalid:
-                texts = pa.array([x.decode("utf-8", "replace") for x in texts.to_pylist()], pa.large_string())
-            yield from set_columns(table, {text: texts.cast(pa.string())}).to_batches()
-
-    return encoded.mapInArrow(run, schema_with(encoded, f"`{text}` string"))
+        texts = (x for batch in batches for x, _ in pieces(batch, utf8(batch.column(text))[1], 1 << 20))
+        for batch in texts:
+            new = {ids: encode_column(batch.column(text), tokenizer)}
+            if decoded:
+                new[decoded] = decode_column(new[ids], tokenizer)
+            yield from set_columns(pa.Table.from_batches([batch]).drop_columns([text]), new).to_batches()
+
+    added = f"`{ids}` array<int>" + (f", `{decoded}` string" if decoded else "")
+    return docs.mapInArrow(run, schema_with(docs.drop(text), added))

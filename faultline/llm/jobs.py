@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faultline.llm.anchor_dedup import remove_shared_passages
-from faultline.llm.chunk_bpe import decode_ids, encode_texts
+from faultline.llm.chunk_bpe import encode_texts
 from faultline.llm.id_files import read_id_files, write_id_files
+from faultline.llm.jaccard_join import near_duplicates
 from faultline.llm.line_dedup import remove_repeated_lines
 from faultline.llm.neighbour_graph import nearest
 from faultline.llm.packing import pack_documents
@@ -59,9 +60,8 @@ def packing_digest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def byte_bpe_digest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token ids of each document, and the text that they decode to, as hashes."""
-    tokenizer = tokenizer_file("byte_bpe_50k.json")
-    ids = encode_texts(documents(spark, data_dir).select("doc_id", "text"), tokenizer)
-    return decode_ids(ids, tokenizer).select(
+    docs = documents(spark, data_dir).select("doc_id", "text")
+    return encode_texts(docs, tokenizer_file("byte_bpe_50k.json"), decoded="decoded").select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
@@ -90,3 +90,8 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents without the runs of lines that stand earlier in the corpus."""
     return remove_repeated_lines(documents(spark, data_dir))
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Near-duplicate class of each document and its number of links."""
+    return near_duplicates(documents(spark, data_dir))

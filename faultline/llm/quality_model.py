@@ -9,12 +9,12 @@ What reaches the driver has a fixed size however many texts are labelled.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faultline.llm.anchor_dedup import word_spans
@@ -84,7 +84,7 @@ def matrix(column: pa.Array) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), np.float64).reshape(-1, MEASURES)
 
 
-def summed(rows: DataFrame, part: callable, shape: tuple[int, int]) -> np.ndarray:
+def summed(rows: DataFrame, part: Callable[[np.ndarray, np.ndarray], np.ndarray], shape: tuple[int, int]) -> np.ndarray:
     """The sum over all tasks of the matrix that ``part`` makes of a batch (measures and label)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -185,16 +185,39 @@ def score_quality(measures: DataFrame, model: QualityModel, key: str = "doc_id")
     return measures.select(key, "measures").mapInArrow(run, f"`{key}` {kind}, score double")
 
 
+def held_out(key: str) -> Column:
+    """Whether a key belongs to the fifth that the fit must not see."""
+    return F.crc32(F.coalesce(F.col(key).cast("string"), F.lit("")).cast("binary")) % 5 == 0
+
+
+def fit_on_labels(measures: DataFrame, labels: DataFrame, key: str, label: str) -> QualityModel:
+    """Fit on the measured texts that ``labels`` names. A key labelled more than once takes the mean of its labels."""
+    known = labels.where(~held_out(key)).groupBy(key).agg(F.avg(label).alias("label"))
+    return fit_quality_model(measures.join(known, key).select("measures", "label"))
+
+
 def quality_scores(docs: DataFrame, labels: DataFrame, key: str = "doc_id", label: str = "quality") -> DataFrame:
     """Score all texts with a model fitted on those whose ``key`` has a label.
 
     Returns ``key``, held_out and score. A fifth of the keys, by checksum, is
-    held out of the fit. A key labelled more than once takes part with the mean
-    of its labels. NULL and empty texts get a score too. Labels are the only
-    thing learned from besides the texts.
+    held out of the fit. NULL and empty texts get a score too. Labels are the
+    only thing learned from besides the texts.
     """
-    held_out = F.crc32(F.coalesce(F.col(key).cast("string"), F.lit("")).cast("binary")) % 5 == 0
     measures = measure_texts(docs, key)
-    known = labels.where(~held_out).groupBy(key).agg(F.avg(label).alias("label"))
-    model = fit_quality_model(measures.join(known, key).select("measures", "label"))
-    return score_quality(measures, model, key).select(key, held_out.alias("held_out"), "score")
+    model = fit_on_labels(measures, labels, key, label)
+    return score_quality(measures, model, key).select(key, held_out(key).alias("held_out"), "score")
+
+
+def keep_good_texts(
+    docs: DataFrame, labels: DataFrame, least: float = 0.3, key: str = "doc_id", text: str = "text", label: str = "quality"
+) -> DataFrame:
+    """The rows of ``docs``, with all columns, that score ``least`` or more."""
+    model = fit_on_labels(measure_texts(docs, key, text), labels, key, label)
+    at = docs.columns.index(text)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for piece, _ in pieces(batch, utf8(batch.column(at))[1]):
+                yield piece.filter(pa.array(model.score(measure(piece.column(at))) >= least))
+
+    return docs.mapInArrow(run, docs.schema)
