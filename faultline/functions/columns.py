@@ -47,11 +47,13 @@ def utc_day(ts: Column | str) -> Column:
 def instant_from_wall_clock(ntz: Column | str) -> Column:
     """Read a ``timestamp_ntz`` wall-clock value as UTC and return the matching instant.
 
-    Casting an NTZ value to a timestamp would interpret it in the session
-    time zone; the difference from the NTZ epoch does not.
+    It is put together from the value's date and clock parts, which no session
+    time zone can shift.
     """
-    micros = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), _col(ntz))
-    return F.timestamp_micros(micros)
+    wall = _col(ntz)
+    seconds = F.unix_date(F.to_date(wall)).cast("long") * 86400 + F.hour(wall) * 3600 + F.minute(wall) * 60
+    part = (F.date_part(F.lit("SECOND"), wall) * 1_000_000).cast("long")
+    return F.timestamp_micros(seconds * 1_000_000 + part)
 
 
 def encode_label_set(types: Column | str, sep: str = "+", empty: str = "0") -> Column:

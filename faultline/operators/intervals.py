@@ -274,6 +274,7 @@ def fault_matches(
     bucket_micros: int = MICROS_PER_DAY,
     strategy: str = "auto",
     broadcast_limit_bytes: int | None = None,
+    time_range: tuple[int, int] | None = None,
 ) -> DataFrame:
     """Left interval join: one row per reading and matching interval, or one unmatched row.
 
@@ -281,6 +282,7 @@ def fault_matches(
     ``fault_type`` (see :func:`fault_intervals`). A reading with ``k``
     matches appears ``k`` times, so repeated intervals give repeated rows;
     a reading without a match appears once with NULL interval columns.
+    ``time_range`` works as in :func:`label_readings`.
     """
     ivs = intervals.select(
         key,
@@ -290,7 +292,7 @@ def fault_matches(
         "start_time",
         "end_time",
     )
-    rng = bucket_range(ivs, bucket_micros)
+    rng = bucket_range(ivs, bucket_micros, time_range)
     fields = ["fault_type", "start_time", "end_time"]
     packed = pack_intervals(ivs, fields, rng, key, bucket_micros, distinct=False)
     attached = attach_intervals(

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from faultline.operators.evaluation import classification_metrics, confusion_matrix, rank_models
-from faultline.storage import materialize, right_size
+from faultline.storage import materialize
 
 SEED = 42
 FEATURES = "features"
@@ -39,6 +39,13 @@ def assemble_features(df: DataFrame, cols: list[str], out: str = FEATURES) -> Da
     return VectorAssembler(inputCols=cols, outputCol=out, handleInvalid="skip").transform(cast)
 
 
+def with_numeric_label(df: DataFrame, label_col: str) -> DataFrame:
+    """``df`` with a double label. An indexed label stays as it is, because a cast would lose its number of classes."""
+    if isinstance(df.schema[label_col].dataType, T.DoubleType):
+        return df
+    return df.withColumn(label_col, F.col(label_col).cast("double"))
+
+
 def feature_importance(
     train: DataFrame, cols: list[str], label_col: str, num_trees: int = 80, seed: int = SEED
 ) -> DataFrame:
@@ -47,8 +54,8 @@ def feature_importance(
     Importances are each feature's share of the forest's impurity reduction;
     ordered by importance descending, then attribute.
     """
-    data = right_size(assemble_features(train, cols).select(F.col(label_col).cast("double").alias("label"), FEATURES))
-    forest = RandomForestClassifier(labelCol="label", featuresCol=FEATURES, numTrees=num_trees, seed=seed)
+    data = with_numeric_label(assemble_features(train, cols), label_col).select(label_col, FEATURES)
+    forest = RandomForestClassifier(labelCol=label_col, featuresCol=FEATURES, numTrees=num_trees, seed=seed)
     model = forest.fit(data)
     imp = model.featureImportances.toArray()
     spark = train.sparkSession
@@ -124,9 +131,9 @@ def predict(
 
 
 def training_sets(train: DataFrame, test: DataFrame, features: list[str], label_col: str) -> tuple[DataFrame, DataFrame]:
-    """Assembled training and test rows, each written once and merged into few partitions when small."""
-    tr = assemble_features(train, features).withColumn(label_col, F.col(label_col).cast("double"))
-    return right_size(materialize(tr, "train")), right_size(materialize(assemble_features(test, features), "test"))
+    """Assembled training and test rows, each written once."""
+    tr = with_numeric_label(assemble_features(train, features), label_col)
+    return materialize(tr, "train"), materialize(assemble_features(test, features), "test")
 
 
 def compare_models(

@@ -51,7 +51,6 @@ def exact_quantiles(
     cols: list[str],
     probs: list[float],
     bins: int = 4096,
-    collect_limit: int = 50_000,
     max_rounds: int = 200,
     bracket_accuracy: int = 10_000,
 ) -> dict[str, list[float]]:
@@ -121,16 +120,6 @@ def exact_quantiles(
             entries.append(F.when(inside, F.struct(F.lit(t).alias("t"), bucket.alias("b"), v.alias("v"))))
         exploded = clean.select(F.explode(F.array_compact(F.array(*entries))).alias("e")).select("e.*")
 
-        if sum(targets[t]["count"] for t in open_ids) <= collect_limit:
-            values: dict[int, list[float]] = {t: [] for t in open_ids}
-            for r in exploded.select("t", "v").collect():
-                values[r["t"]].append(r["v"])
-            for t in open_ids:
-                s = targets[t]
-                vals = sorted(values[t])
-                s["answer"] = vals[s["rank"] - s["below"] - 1]
-            break
-
         hist = exploded.groupBy("t", "b").agg(F.count(F.lit(1)).alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi"))
         by_target: dict[int, list] = {t: [] for t in open_ids}
         for r in hist.collect():

@@ -30,7 +30,6 @@ def stratified_split(
     seed: int = DEFAULT_SEED,
     bits: int = 12,
     flag: str = "is_train",
-    broadcast_limit_rows: int = 1_000_000,
 ) -> DataFrame:
     """Add a Boolean ``flag``: true for exactly ``floor(ratio * n)`` rows of each class.
 
@@ -49,10 +48,8 @@ def stratified_split(
         F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"),
         F.sum("_n").over(whole).alias("_class_n"),
     )
-    n_rows = offsets.count()
-    right = F.broadcast(offsets) if n_rows <= broadcast_limit_rows else offsets
     cond = F.col(label_col).eqNullSafe(F.col("_label")) & (F.col("_b") == F.col("_ob"))
-    joined = keyed.join(right, cond, "inner")
+    joined = keyed.join(offsets, cond, "inner")
     in_bucket = Window.partitionBy(label_col, "_b").orderBy("_h", *key_cols)
     rank = F.col("_offset") + F.row_number().over(in_bucket)
     flagged = joined.withColumn(flag, rank <= F.col("_class_n") * F.lit(ratio))

@@ -37,8 +37,9 @@ def shape_statistics(df: DataFrame, cols: list[str] = CHANNELS) -> DataFrame:
     clean = [nan_to_null(c).alias(c) for c in cols]
     base = df.select(*clean)
     return base.agg(
-        *[F.skewness(c).alias(f"{c}_skewness") for c in cols],
-        *[F.kurtosis(c).alias(f"{c}_kurtosis") for c in cols],
+        # Rounding gives a constant column a tiny variance, so its spread is tested directly.
+        *[F.when(F.min(c) < F.max(c), F.skewness(c)).alias(f"{c}_skewness") for c in cols],
+        *[F.when(F.min(c) < F.max(c), F.kurtosis(c)).alias(f"{c}_kurtosis") for c in cols],
     )
 
 

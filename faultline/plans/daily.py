@@ -66,24 +66,24 @@ def daily_fault_profiles_exact(spark: SparkSession, data_dir: str) -> DataFrame:
 def multiclass_label_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class index of each day fault combination, most frequent first, ties by text."""
     study = Study(spark, data_dir)
-    return feat.label_index_table(study.profiles, study.label_index)
+    return feat.label_index_table(study.complete_days, study.label_index)
 
 
 def stratified_day_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Complete meter-days split 80/20 into train and test within each binary class."""
-    split = Study(spark, data_dir).split
+    split = Study(spark, data_dir).day_split
     return split.select(*DAY_KEY, "target_binary", "target_multiclass", "is_train")
 
 
 def multiclass_day_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same split with the multiclass index of each day."""
-    split = Study(spark, data_dir).split
+    split = Study(spark, data_dir).day_split
     return split.select(*DAY_KEY, "target_binary", "target_multiclass", "target_multiclass_index", "is_train")
 
 
 def split_class_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training and test days per binary class."""
-    split = Study(spark, data_dir).split
+    split = Study(spark, data_dir).day_split
     counts = split.groupBy("is_train", "target_binary").agg(F.count(F.lit(1)).alias("count"))
     return counts.orderBy(F.col("is_train").desc(), "target_binary")
 
@@ -102,12 +102,12 @@ def sample_class_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 def stage_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row count of each stage, from stored readings to training and test days."""
     study = Study(spark, data_dir)
-    split = study.split
+    split = study.day_split
     parts = [
         row_count(study.stored_readings, "readings"),
         row_count(study.register, "faults_loaded"),
         row_count(study.labelled, "labelled"),
-        row_count(study.profiles, "daily_profiles"),
+        row_count(study.complete_days, "daily_profiles"),
         row_count(split.where(F.col("is_train")), "train"),
         row_count(split.where(~F.col("is_train")), "test"),
     ]

@@ -11,7 +11,7 @@ from faultline.operators.validation import register_validation
 from faultline.plans import tables
 from faultline.schema import CHANNELS, KEY, TIME
 from faultline.sources import ingest_raw_readings as _ingest
-from faultline.storage import work_dir
+from faultline.storage import stable_dir
 
 
 def reading_time_range(readings: DataFrame, time_col: str = TIME) -> tuple[int | None, int | None]:
@@ -23,13 +23,10 @@ def reading_time_range(readings: DataFrame, time_col: str = TIME) -> tuple[int |
 def labelled(readings: DataFrame, register: DataFrame, strategy: str = "auto") -> DataFrame:
     """Label prepared readings against a loaded register (see :func:`faultline.operators.intervals.label_readings`).
 
-    The time range comes from the plain scan (pruned to the time column);
-    the rows are then spread over all cores if the scan alone would not use
-    them, before the per-row work of labelling.
+    The time range comes from a scan that reads only the time column.
     """
     time_range = reading_time_range(readings)
-    spread = tables.spread_small_input(readings, KEY, TIME)
-    return iv.label_readings(spread, register, time_range=time_range, strategy=strategy)
+    return iv.label_readings(readings, register, time_range=time_range, strategy=strategy)
 
 
 def scan_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,7 +71,7 @@ def fault_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     closed = iv.close_intervals(tables.register(spark, data_dir), F.lit(bounds["lo"]), F.lit(bounds["hi"]))
     if bounds["lo"] is None:
         closed = closed.where(F.lit(False))
-    return iv.fault_matches(readings, closed)
+    return iv.fault_matches(readings, closed, time_range=reading_time_range(readings))
 
 
 def label_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,11 +101,11 @@ def reading_class_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_raw_readings(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Convert the raw delivery (strict) and write it once as a prepared table.
 
-    Without ``target`` the table goes to a new folder below the session's
-    shared checkpoint folder.
+    Without ``target`` the table goes to a folder below the session's shared
+    checkpoint folder that belongs to this delivery, so a rerun finds it.
     """
-    target = target or work_dir(spark, "prepared-readings")
-    return _ingest(spark, tables.table_path(data_dir, tables.RAW_READINGS), target, strict=True)
+    source = tables.table_path(data_dir, tables.RAW_READINGS)
+    return _ingest(spark, source, target or stable_dir(spark, "prepared-readings", source), strict=True)
 
 
 def fault_register_validation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from faultline.plans import tables
 from faultline.schema import READINGS_SCHEMA
-from faultline.storage import work_dir
+from faultline.storage import stable_dir, work_dir
 from faultline.streaming import jobs
 from faultline.streaming.sinks import append_rows, read_latest, run, upsert_log
 
@@ -32,9 +32,11 @@ def stream_ingest_raw_readings(
     """Convert raw nanosecond delivery files as they arrive and append them to a prepared table.
 
     ``pattern`` selects the delivery files in ``data_dir`` (a glob such as
-    ``readings_ns-*.parquet`` for dated deliveries).
+    ``readings_ns-*.parquet`` for dated deliveries). Without ``output``, the
+    files always go to the same table, so a restart resumes.
     """
-    table, checkpoint = _folders(spark, "stream-ingest", output)
+    output = output or stable_dir(spark, "stream-ingest", f"{data_dir.rstrip('/')}/{pattern}")
+    table, checkpoint = f"{output}/table", f"{output}/checkpoint"
     stream = jobs.raw_delivery_stream(spark, data_dir, pattern, strict=True, max_files=max_files)
     run(append_rows(stream, table, checkpoint))
     return spark.read.schema(READINGS_SCHEMA).parquet(table)

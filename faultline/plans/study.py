@@ -91,15 +91,29 @@ class Study:
         """Daily profiles of the cleaned readings, cut from their lineage."""
         return materialize(daily_profiles(self.cleaned.rows, min_samples=self.min_samples))
 
+    @cached_property
+    def complete_days(self) -> DataFrame:
+        """Complete days with their targets, from the labels alone."""
+        days = self.day_labels.where("complete").select(*DAY_KEY, "target_binary", "target_multiclass")
+        return materialize(days, "days")
+
     @cached_property
     def label_index(self):
-        return feat.fit_label_index(self.profiles)
+        return feat.fit_label_index(self.complete_days)
+
+    @cached_property
+    def day_split(self) -> DataFrame:
+        """Complete days with class index and ``is_train`` (stratified on the binary target)."""
+        indexed = self.label_index.transform(self.complete_days)
+        return materialize(stratified_split(indexed, "target_binary", DAY_KEY, seed=self.seed), "split")
 
     @cached_property
     def split(self) -> DataFrame:
-        """Cleaned daily profiles with class index and ``is_train`` (stratified on the binary target)."""
-        indexed = self.label_index.transform(self.profiles)
-        return materialize(stratified_split(indexed, "target_binary", DAY_KEY, seed=self.seed))
+        """The days of ``day_split`` with the features of their cleaned readings."""
+        features = self.profiles.drop("target_binary", "target_multiclass")
+        renamed = features.withColumnsRenamed({c: f"_{c}" for c in DAY_KEY})
+        same_day = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in DAY_KEY]
+        return materialize(self.day_split.join(renamed, same_day).drop(*(f"_{c}" for c in DAY_KEY)))
 
     @cached_property
     def train(self) -> DataFrame:
@@ -126,8 +140,8 @@ class Study:
         return {}
 
     def selected(self, target: str) -> list[str]:
-        rows = self.importance(target).limit(N_SELECTED).collect()
-        return [r["attribute"] for r in rows]
+        rows = ml.top_features(self.importance(target), N_SELECTED).collect()
+        return [r["attribute"] for r in sorted(rows, key=lambda r: r["rank"])]
 
     def label_col(self, target: str) -> str:
         return "target_binary" if target == "binary" else "target_multiclass_index"

@@ -29,21 +29,6 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def spread_small_input(df: DataFrame, *cols: str) -> DataFrame:
-    """Spread a scan that yields fewer partitions than the cluster has cores.
-
-    A table stored as one or two large row groups is read by as many tasks,
-    which leaves the other cores idle in every pass over it. Such a scan is
-    hash-partitioned on ``cols`` over all cores. A large table already has
-    many more splits than cores and is returned as it is, so no shuffle is
-    added where the data is big.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores, *cols)
-
-
 def stored_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return scan_readings(spark, table_path(data_dir, READINGS))
 

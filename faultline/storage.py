@@ -8,6 +8,9 @@ the checkpoint, not a recomputation from the raw files.
 
 from __future__ import annotations
 
+import hashlib
+import logging
+import os
 import uuid
 
 from pyspark import StorageLevel
@@ -50,18 +53,6 @@ def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     return spark.read.parquet(path)
 
 
-def right_size(df: DataFrame, rows_per_partition: int = 200_000) -> DataFrame:
-    """Merge partitions of a small table so each holds about ``rows_per_partition`` rows.
-
-    Iterative learners run one job per iteration; on a few thousand rows
-    spread over many partitions the task overhead dominates. Large tables
-    keep their partitioning, because ``coalesce`` only ever merges.
-    """
-    n = df.count()
-    want = max(1, -(-n // rows_per_partition))
-    return df.coalesce(want) if want < df.rdd.getNumPartitions() else df
-
-
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -74,24 +65,45 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def any_match(spark: SparkSession, pattern: str) -> bool:
+    """Whether a file or folder matches a path with wildcards."""
+    fs, path = _fs(spark, pattern)
+    return bool(fs.globStatus(path))
+
+
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` holds a table whose write was finished."""
+    return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
+
+
+def stable_dir(spark: SparkSession, name: str, source: str) -> str:
+    """The folder of a job's output for one source path; the same in every run with this checkpoint folder."""
+    key = hashlib.sha256(source.rstrip("/").encode()).hexdigest()[:16]
+    return f"{os.path.dirname(work_dir(spark, name))}/{name}-{key}"
+
+
 def write_once(df: DataFrame, target: str, compression: str = "snappy") -> bool:
     """Write ``df`` as Parquet to ``target`` unless a complete table is already there.
 
     The data is first written to a staging folder beside the target and then
-    renamed onto the target in one step, so the target only ever exists
-    complete. A run stopped half-way leaves at most a staging folder; the
-    next run writes a new one and completes the table once. Returns True when
+    renamed onto the target in one step. A run stopped half-way leaves at most
+    a staging folder; the next run writes a new one. What stands at the target
+    without a finished write is moved aside, never deleted. Returns True when
     this call wrote the table.
     """
     spark = df.sparkSession
-    if path_exists(spark, target):
+    if is_complete(spark, target):
         return False
     staging = f"{target.rstrip('/')}.staging-{uuid.uuid4().hex}"
     df.write.mode("errorifexists").option("compression", compression).parquet(staging)
     fs, src = _fs(spark, staging)
     _, dst = _fs(spark, target)
-    if fs.exists(dst):
+    if is_complete(spark, target):
         return False
+    if fs.exists(dst):
+        aside = f"{target.rstrip('/')}.partial-{uuid.uuid4().hex}"
+        logging.getLogger(__name__).warning("moved the unfinished table %s to %s", target, aside)
+        fs.rename(dst, _fs(spark, aside)[1])
     if not fs.rename(src, dst):
         raise RuntimeError(f"could not move the written table {staging} to {target}")
     return True

@@ -23,14 +23,19 @@ from faultline.operators.intervals import (
 from faultline.operators.profiles import DEFAULT_MIN_SAMPLES, channel_statistics
 from faultline.schema import CHANNELS, FEATURE_STATS, KEY, RAW_READINGS_SCHEMA, READINGS_SCHEMA, TIME
 from faultline.sources import normalize_nanos, prepare_readings
+from faultline.storage import any_match
 
 
 def file_stream(spark: SparkSession, folder: str, pattern: str, schema: T.StructType, max_files: int | None = None) -> DataFrame:
-    """Parquet files in ``folder`` whose names match ``pattern``, read as a stream."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+    """The Parquet tables in ``folder`` that match ``pattern``, single files or folders of part files, as a stream."""
+    # A streaming source takes a single file only through a wildcard path, which braces make of any name.
+    path = f"{folder.rstrip('/')}/{{{pattern}}}"
+    if not any_match(spark, path):
+        raise FileNotFoundError(f"no table matches {path}")
+    reader = spark.readStream.schema(schema)
     if max_files is not None:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
+    return reader.parquet(path)
 
 
 def raw_delivery_stream(spark: SparkSession, folder: str, pattern: str, strict: bool = True, max_files: int | None = None) -> DataFrame:

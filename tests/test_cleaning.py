@@ -76,15 +76,15 @@ def test_exact_quantiles_match_brute_force(spark, values):
         return
     df = _frame(spark, values)
     probs = [0.25, 0.5, 0.75]
-    # A tiny candidate limit and bucket count force several refinement passes.
-    got = exact_quantiles(df, ["x"], probs, bins=4, collect_limit=3)["x"]
+    # A tiny bucket count forces several refinement passes.
+    got = exact_quantiles(df, ["x"], probs, bins=4)["x"]
     assert got == [_discrete(values, p) for p in probs]
 
 
 def test_exact_quantiles_on_many_rows(spark):
     df = spark.range(0, 200_000).select((F.col("id") % 977 * 1.5 - (F.col("id") % 13)).alias("x"))
     values = [r["x"] for r in df.collect()]
-    got = exact_quantiles(df, ["x"], [0.25, 0.75], bins=64, collect_limit=1000)["x"]
+    got = exact_quantiles(df, ["x"], [0.25, 0.75], bins=64)["x"]
     assert got == [_discrete(values, 0.25), _discrete(values, 0.75)]
 
 
