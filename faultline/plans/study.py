@@ -24,7 +24,6 @@ from faultline.operators.sampling import DEFAULT_SEED, stratified_split
 from faultline.plans import tables
 from faultline.plans.cleaning import report_fit
 from faultline.plans.labelling import labelled
-from faultline.schema import CHANNELS, daily_feature_names
 from faultline.storage import materialize
 
 DAY_KEY = ["eic", "day"]
@@ -125,7 +124,8 @@ class Study:
 
     @property
     def candidates(self) -> list[str]:
-        return daily_feature_names(CHANNELS)
+        """Every numeric day column that is neither key nor target."""
+        return feat.numeric_features(self.profiles)
 
     # -- features and models ----------------------------------------------------
     def importance(self, target: str) -> DataFrame:
