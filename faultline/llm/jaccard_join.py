@@ -28,9 +28,10 @@ from faultline.llm.neighbour_graph import binary, grouped, rows_of
 from faultline.storage import materialize
 
 TREES, LABEL = 16, 6
-#: Two signatures are compared on these of their values, in 16 bits. Such an estimate is hardly further off than SLACK.
+#: Signatures are compared on these of their values, in 16 bits.
 COMPARED = slice(0, None, 2)
-SLACK = 0.25
+#: Share of equal values from which a class hangs with a leader, and from which it needs no look of its own.
+LINKED, COVERED = 0.42, 0.85
 #: Classes on a side of a tile.
 TILE = 1024
 
@@ -75,25 +76,30 @@ def signatures(keys: np.ndarray, starts: np.ndarray) -> np.ndarray:
 
 
 def candidate_links(table: pa.Table) -> pa.Table:
-    """Link the classes in each bucket to a leader that their signatures resemble.
+    """Link the classes in each bucket that may hang together, each to the smallest of its kind.
 
-    Classes very close to the leader need no look at each other: whatever is
-    close to them is close enough to the leader to be linked to it.
+    A leader is compared with the whole bucket. What is close to it becomes no
+    leader itself: anything at the threshold from there is near enough to the
+    leader to be linked to it. So a bucket full of near copies takes few leaders.
     """
-    table = table.combine_chunks()
+    table = table.combine_chunks().sort_by([("bucket", "ascending"), ("id", "ascending")])
     buckets, ids = table["bucket"].to_numpy(), table["id"].to_numpy()
     marks = rows_of(table["marks"], np.uint16)
     borders = np.flatnonzero(np.diff(buckets, prepend=buckets[0] - 1, append=buckets[-1] + 1))
     found = [np.zeros((0, 2), np.int64)]
     for a, b in zip(borders[:-1], borders[1:], strict=True):
-        left = np.arange(a, b)
+        left, root = np.arange(b - a), np.arange(b - a)
         while len(left) > 1:
-            like = (marks[a:b] == marks[left[0]]).mean(axis=1)
-            near = ids[a:b][(like > 0.8 - SLACK) & (ids[a:b] != ids[left[0]])]
-            found.append(np.stack([np.full(len(near), ids[left[0]]), near], axis=1))
-            left = left[1:][like[left[1:] - a] < 0.95]
-    links = np.unique(np.sort(np.concatenate(found), axis=1), axis=0)
-    return pa.table([links[:, 0], links[:, 1]], ["a", "b"])
+            like = (marks[a:b] == marks[a + left[0]]).mean(axis=1)
+            joined = np.zeros(b - a, bool)
+            joined[root[like >= LINKED]] = True
+            joined = joined[root]
+            root[joined] = root[joined].min()
+            left = left[1:][like[left[1:]] < COVERED]
+        own = ids[a:b]
+        found.append(np.stack([own[root], own], axis=1)[root != np.arange(b - a)])
+    links = np.unique(np.concatenate(found), axis=0)
+    return pa.table([links[:, 1], links[:, 0]], ["a", "b"])
 
 
 def components(links: DataFrame) -> DataFrame:

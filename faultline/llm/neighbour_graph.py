@@ -175,6 +175,10 @@ def nearest(
     ``key``; a query is not its own neighbour. Rows whose vector is NULL, zero or
     has a NULL or non-finite component, or whose ``key`` is NULL, take no part.
     Equal vectors are one node of the graph, so many copies cost no more than one.
+
+    Meant for vectors of about equal length, as embeddings mostly are. Where
+    lengths differ much, the longest vectors are near everything by inner product
+    and the graph's neighbours lead to them less surely.
     """
     value = F.transform(vector, lambda x: x.cast("double"))
     dot = lambda a, b: F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda s, x: s + x)
