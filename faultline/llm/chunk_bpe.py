@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,8 @@ from faultline.llm.hashing import sampled
 CHUNK_BITS = 8
 #: Distinct words that a task remembers; it starts anew beyond them.
 MOST_KNOWN = 1 << 19
+#: Words handed to the tokenizer in one call.
+AT_ONCE = 1 << 12
 
 def _classes() -> np.ndarray:
     """For each byte value: 1, it may end a word; 2, it may end punctuation; 4, a word ends before it; 8, both do."""
@@ -88,14 +91,18 @@ class ChunkEncoder:
         raw, offsets = utf8(coded.dictionary.view(pa.large_string()))
         text, ends = raw.tobytes(), offsets.tolist()
         names = [text[a:b] for a, b in zip(ends, ends[1:], strict=False)]
-        if len(self.known) + len(names) > MOST_KNOWN:
+        if len(self.known) > MOST_KNOWN:
             self.forget()
         new = [x for x in names if x not in self.known]
-        texts = [x.decode("utf-8", "replace") for x in new]
-        found = [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        ids, sizes = [self.ids], []
+        for i in range(0, len(new), AT_ONCE):  # the library's results take far more room than the ids
+            texts = [x.decode("utf-8", "replace") for x in new[i : i + AT_ONCE]]
+            found = [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+            ids.append(np.fromiter(chain.from_iterable(found), np.uint32))
+            sizes += map(len, found)
         self.known.update(zip(new, range(len(self.known), len(self.known) + len(new)), strict=True))
-        self.ids = np.concatenate([self.ids, np.fromiter((i for x in found for i in x), np.uint32)])
-        self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum([len(x) for x in found], dtype=np.int64)])
+        self.ids = np.concatenate(ids)
+        self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(sizes, dtype=np.int64)])
         place = np.fromiter(map(self.known.__getitem__, names), np.int64, len(names))[coded.indices.to_numpy()]
         sizes = np.diff(self.starts)[place]
         return take(self.ids, self.starts[place], sizes), sizes
