@@ -2,7 +2,10 @@
 
 The graph holds for every vector the best neighbours found so far. A round sends
 each vector to all its neighbours; vectors that meet there have a neighbour in
-common, are compared with each other, and take the best into their lists.
+common, are compared with each other, and take the best into their lists. Vectors
+that lie side by side along random directions meet as well, along new directions
+each time, because true neighbours need not have one in common. Rounds go on
+until the lists hardly change.
 Messages are grouped and merged by Spark, and a task compares one meeting after
 another. A search starts from the vectors that a query already has for
 neighbours and goes on to the neighbours of the best ones.
@@ -13,6 +16,7 @@ again in double precision with the original vectors.
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -25,10 +29,14 @@ from faultline.storage import materialize
 
 #: Neighbours kept for each vector, and those that one meeting proposes to each of its members.
 DEGREE, PROPOSED = 48, 12
-ROUNDS = 7
+#: Random directions of a round, and the cuts that give a vector's place along each.
+DIRECTIONS, CUTS = 10, 20
+#: The graph is done when a round replaces less than this share of the nearest neighbours.
+SETTLED = 0.01
 #: Vectors compared at one time. Larger meetings are compared in several such groups.
 MEETING = 512
 LISTS = "id bigint, vector binary, others binary, scores binary"
+GRAPH = f"{LISTS}, new bigint"
 
 
 def rows_of(column: pa.Array, kind: type) -> np.ndarray:
@@ -87,30 +95,33 @@ def compare(table: pa.Table) -> pa.Table:
     return pa.table({"id": ids, "vector": pa.nulls(len(ids), pa.binary()), "others": binary(others), "scores": binary(values)})
 
 
-def merge(table: pa.Table) -> pa.Table:
-    """One list of the ``DEGREE`` best different neighbours for each vector."""
+def merge(table: pa.Table, count: int) -> pa.Table:
+    """One list of the ``DEGREE`` best different neighbours for each vector, and how many of the first ``count`` are new."""
     table = table.combine_chunks()
     ids = table["id"].to_numpy()
     sizes = pc.binary_length(table["others"]).to_numpy() // 8
     owner = np.repeat(ids, sizes)
     others = np.frombuffer(b"".join(table["others"].to_pylist()), np.int64)
     scores = np.frombuffer(b"".join(table["scores"].to_pylist()), np.float32)
+    found = np.repeat(table["vector"].is_null().to_numpy(), sizes)
     real = others >= 0
-    owner, others, scores = owner[real], others[real], scores[real]
-    order = np.lexsort([-scores, others, owner])
-    owner, others, scores = owner[order], others[order], scores[order]
-    new = np.ones(len(owner), bool)
-    new[1:] = (owner[1:] != owner[:-1]) | (others[1:] != others[:-1])
-    owner, others, scores = owner[new], others[new], scores[new]
+    owner, others, scores, found = owner[real], others[real], scores[real], found[real]
+    order = np.lexsort([found, others, owner])
+    owner, others, scores, found = owner[order], others[order], scores[order], found[order]
+    first = np.ones(len(owner), bool)
+    first[1:] = (owner[1:] != owner[:-1]) | (others[1:] != others[:-1])
+    owner, others, scores, found = owner[first], others[first], scores[first], found[first]
     order = np.lexsort([others, -scores, owner])
-    owner, others, scores = owner[order], others[order], scores[order]
+    owner, others, scores, found = owner[order], others[order], scores[order], found[order]
     nodes = table.filter(table["vector"].is_valid())
     place = np.arange(len(owner)) - np.searchsorted(owner, owner)
     row = np.searchsorted(nodes["id"].to_numpy(), owner)
     kept = place < DEGREE
     lists, values = np.full((len(nodes), DEGREE), -1), np.full((len(nodes), DEGREE), -np.inf, np.float32)
     lists[row[kept], place[kept]], values[row[kept], place[kept]] = others[kept], scores[kept]
-    return pa.table({"id": nodes["id"], "vector": nodes["vector"], "others": binary(lists), "scores": binary(values)})
+    new = np.bincount(row[found & (place < count)], minlength=len(nodes))
+    columns = [nodes["id"], nodes["vector"], binary(lists), binary(values), pa.array(new)]
+    return pa.table(columns, ["id", "vector", "others", "scores", "new"])
 
 
 def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -124,36 +135,54 @@ def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def neighbour_graph(nodes: DataFrame, rounds: int = ROUNDS) -> DataFrame:
-    """The graph over rows of id and vector (half-precision bytes): with others and scores, best first.
+def side_by_side(nodes: DataFrame, sample: np.ndarray, seed: int) -> DataFrame:
+    """Compare vectors that lie side by side along random directions; ``sample`` holds some of the vectors.
 
-    The first lists come from meetings of vectors that lie side by side along a
-    few random directions; each further round is one of NN-descent.
+    A direction is a series of cuts, each halfway between two groups of the sample.
     """
-    lists = nodes.select("id", "vector", F.lit(b"").alias("others"), F.lit(b"").alias("scores"))
-    for seed in range(3):
-
-        def along(batches: Iterator[pa.RecordBatch], seed: int = seed) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                vectors = rows_of(batch.column(1), np.float16).astype(np.float32)
-                bits = np.random.default_rng(seed).normal(size=(vectors.shape[1], 12)).astype(np.float32)
-                place = (vectors @ bits > 0) @ (1 << np.arange(12)[::-1])
-                yield pa.RecordBatch.from_arrays([pa.array(place), *batch.columns], ["place", "id", "vector"])
+    rng = np.random.default_rng(seed)
+    ends = rng.integers(0, len(sample), (2, DIRECTIONS * CUTS))
+    across = (sample[ends[0]] - sample[ends[1]]).T
+    middle = np.median(sample @ across, axis=0)
 
-        def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
+    def along(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            vectors = rows_of(batch.column(1), np.float16).astype(np.float32)
+            sides = (vectors @ across > middle).reshape(-1, DIRECTIONS, CUTS)
+            place = sides @ (1 << np.arange(CUTS)[::-1]) + (np.arange(DIRECTIONS) << CUTS)
+            row = pa.array(np.repeat(np.arange(len(vectors)), DIRECTIONS))
+            columns = [pa.array(place.ravel()), batch.column(0).take(row), batch.column(1).take(row)]
+            yield pa.RecordBatch.from_arrays(columns, ["place", "id", "vector"])
+
+    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
                 hubs = np.arange(batch.num_rows) // MEETING
                 table = pa.table([hubs, batch.column(1), batch.column(2)], ["hub", "id", "vector"])
                 yield from compare(table).to_batches()
 
-        sides = nodes.mapInArrow(along, "place bigint, id bigint, vector binary")
-        sides = sides.repartitionByRange("place", "id").sortWithinPartitions("place")
-        lists = lists.unionByName(sides.mapInArrow(meet, LISTS))
-    lists = materialize(grouped(lists, "id", merge, LISTS), "graph")
-    for _ in range(rounds):
+    places = nodes.select("id", "vector").mapInArrow(along, "place bigint, id bigint, vector binary")
+    return places.repartitionByRange("place", "id").sortWithinPartitions("place", "id").mapInArrow(meet, LISTS)
+
+
+def neighbour_graph(nodes: DataFrame, count: int = 20) -> DataFrame:
+    """The graph over rows of id and vector (half-precision bytes): with others and scores, best first.
+
+    The first lists come from random directions alone; each further round is one
+    of NN-descent with new directions. It ends when the ``count`` nearest settle.
+    """
+    lists = nodes.select("id", "vector", F.lit(b"").alias("others"), F.lit(b"").alias("scores"))
+    some = nodes.orderBy(F.xxhash64("id")).limit(1000).select("vector").toArrow()["vector"]
+    if not len(some):
+        return lists
+    sample = rows_of(some, np.float16).astype(np.float32)
+    settle = lambda rows: materialize(grouped(rows, "id", lambda x: merge(x, count), GRAPH), "graph")
+    lists = settle(lists.unionByName(side_by_side(lists, sample, 0)))
+    for seed in itertools.count(1):
         met = grouped(lists.mapInArrow(send, "hub bigint, id bigint, vector binary"), "hub", compare, LISTS)
-        lists = materialize(grouped(lists.unionByName(met), "id", merge, LISTS), "graph")
-    return lists
+        lists = settle(lists.drop("new").unionByName(met).unionByName(side_by_side(lists, sample, seed)))
+        if lists.agg(F.avg("new")).first()[0] < SETTLED * count:
+            return lists
 
 
 def reach(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -202,7 +231,7 @@ def nearest(
             unit = np.hstack([own, rest]) / np.sqrt(longest)
             yield pa.RecordBatch.from_arrays([batch.column(0), binary(unit.astype(np.float16))], ["id", "vector"])
 
-    graph = neighbour_graph(nodes.select("id", "vector").mapInArrow(scale, "id bigint, vector binary"))
+    graph = neighbour_graph(nodes.select("id", "vector").mapInArrow(scale, "id bigint, vector binary"), count)
     edges = graph.select("id", "others").mapInArrow(reach, "id bigint, other bigint, place bigint")
 
     queries = rows.where("asks").select(F.col("id").alias("query_id"), "vector").join(nodes.select("vector", "id"), "vector")

@@ -29,6 +29,17 @@ def test_recall_and_scores(spark):
     assert hits >= 0.9 * 10 * len(by_query)
 
 
+def test_recall_without_clusters(spark):
+    vectors = np.random.default_rng(8).normal(size=(6000, 48))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    table = spark.createDataFrame([(i, x.tolist()) for i, x in enumerate(vectors)], "vec_id bigint, embedding array<double>")
+    found = {(r.query_id, r.vec_id) for r in nearest(table, "vec_id % 60 = 0").collect()}
+    scores = vectors[::60] @ vectors.T
+    scores[np.arange(100), np.arange(0, 6000, 60)] = -np.inf
+    best = np.argsort(-scores, axis=1)[:, :20]
+    assert sum((60 * i, int(x)) in found for i, own in enumerate(best) for x in own) >= 0.95 * best.size
+
+
 def test_few_and_no_vectors(spark):
     table = spark.createDataFrame([(0, [1.0, 0.0]), (1, [0.5, 1.0])], "vec_id bigint, embedding array<double>")
     assert [tuple(r) for r in nearest(table, "vec_id = 0").collect()] == [(0, 1, 1, 0.5)]
