@@ -69,6 +69,22 @@ def test_repeated_lines_keep_the_first_copy(spark):
     assert dict(rows(remove_repeated_lines(docs), "doc_id", "text")) == {1: run, 2: "new\n"}
 
 
+def test_repeated_runs_of_any_length(spark):
+    lines = ["one two three four", "five six seven", "eight nine ten eleven", "twelve", "thirteen fourteen"]
+    for n in (3, 5):
+        run = "\n".join(lines[:n])
+        docs = spark.createDataFrame([(1, f"{run}\nx"), (2, f"new\n{run}\ny")], "doc_id int, text string").coalesce(1)
+        assert dict(rows(remove_repeated_lines(docs), "doc_id", "text")) == {1: f"{run}\nx", 2: "new\ny"}
+
+
+def test_short_lines_go_if_too_frequent_for_chance(spark):
+    line = "All rights are reserved by us"
+    table = [(i, f"text {i}\n{line}\n{'Yes' if i < 12 else 'rare short line' if i < 14 else i}") for i in range(60)]
+    docs = spark.createDataFrame(table, "doc_id int, text string").coalesce(1)
+    want = {i: x if i == 0 else x.replace(f"{line}\n", "") for i, x in table}
+    assert dict(rows(remove_repeated_lines(docs), "doc_id", "text")) == want
+
+
 def test_near_duplicates(docs, texts):
     sets = []
     for _, x in texts:
