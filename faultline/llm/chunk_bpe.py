@@ -1,8 +1,8 @@
-"""Encode texts with a byte-pair tokenizer by encoding every distinct chunk once.
+"""Encode texts with a byte-pair tokenizer by encoding every distinct chunk of a batch once.
 
 A rolling hash of eight bytes marks where chunks end, so a passage is cut alike
-in every document, and a task encodes a chunk once for all documents that share
-it. A join of two chunks is exact if the tokenizer never builds a token across
+in every document, and a chunk is encoded once for all documents of a batch that
+share it. A join of two chunks is exact if the tokenizer never builds a token across
 it: before white space or punctuation that follows a letter or digit. Any other
 join is repaired: the chunk takes in what follows, up to the next exact join, and
 is encoded as a whole. Inside a chunk, the parts between exact joins are mostly
