@@ -1,4 +1,4 @@
-"""Jobs over a folder of Parquet tables: ``documents``, ``labels`` and ``embeddings``."""
+"""Jobs over a folder of Parquet tables: ``documents``, ``labels``, ``benchmark`` and ``embeddings``."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from faultline.llm.anchor_dedup import remove_shared_passages
 from faultline.llm.chunk_bpe import encode_texts
+from faultline.llm.decontamination import mark_benchmark_passages
 from faultline.llm.id_files import read_id_files, write_id_files
 from faultline.llm.jaccard_join import near_duplicates
 from faultline.llm.line_dedup import remove_repeated_lines
@@ -17,6 +18,7 @@ from faultline.llm.packing import pack_documents
 from faultline.llm.quality_model import quality_scores
 from faultline.llm.quality_rules import passes, rule_ledger
 from faultline.llm.suffix_dedup import remove_shared_bytes
+from faultline.llm.term_ranking import rank_documents
 from faultline.storage import work_dir
 
 
@@ -95,3 +97,21 @@ def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate class of each document and its number of links."""
     return near_duplicates(documents(spark, data_dir))
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that fit each benchmark item best by their terms."""
+    return rank_documents(documents(spark, data_dir), spark.read.parquet(f"{data_dir}/benchmark.parquet"))
+
+
+def contamination_digest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document stands in the benchmark, and in which of its items."""
+    marked = mark_benchmark_passages(documents(spark, data_dir), spark.read.parquet(f"{data_dir}/benchmark.parquet"))
+    return marked.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("bigint").alias("n_items"),
+        F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
