@@ -23,6 +23,8 @@ from faultline.storage import materialize
 
 #: Words of a shingle; a shorter window is one shingle.
 SHINGLE = 3
+#: Parts into which each shingle's occurrences are dealt where they meet the windows.
+SHARES = 16
 WORD_GAP = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 ANY_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
@@ -93,7 +95,10 @@ def mark_benchmark_passages(
     prefixes = counted.where("missing = 0").select("window", "n_words", "rarest.*")
     start = F.col("at") - F.col("place")
     fits = (start >= 0) & (start + F.col("n_words") <= F.col("length"))
-    candidates = found.join(prefixes, "shingle").where(fits).select("doc", "window", "n_words", start.alias("start")).distinct()
+    # A shingle that is frequent all the same has its occurrences dealt out over several tasks.
+    dealt = found.withColumn("share", F.pmod("at", F.lit(SHARES)))
+    prefixes = prefixes.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1))))
+    candidates = dealt.join(prefixes, ["shingle", "share"]).where(fits).select("doc", "window", "n_words", start.alias("start")).distinct()
 
     # Every third shingle and the last one cover the window.
     covers = (F.col("place") % SHINGLE == 0) | (F.col("place") + F.col("size") == F.col("n_words"))
