@@ -12,6 +12,7 @@ single words, which the task remembers from chunk to chunk.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import lru_cache
 from itertools import chain
 
@@ -136,11 +137,25 @@ def list_ends(column: pa.Array) -> np.ndarray:
 
 
 @lru_cache(maxsize=2)
-def encoder(path: str) -> ChunkEncoder:
-    """The task's encoder for a tokenizer file, kept from batch to batch."""
+def _encoder(path: str) -> ChunkEncoder:
     return ChunkEncoder(path)
 
 
+@contextmanager
+def encoder(path: str) -> Iterator[ChunkEncoder]:
+    """The encoder for a tokenizer file while a task uses it.
+
+    Python workers outlive their tasks, so the words that a task has learned go
+    when it ends; only the tokenizer itself stays for the next one.
+    """
+    own = _encoder(path)
+    try:
+        yield own
+    finally:
+        own.forget()
+        pa.default_memory_pool().release_unused()
+
+
 @lru_cache(maxsize=2)
 def vocabulary(path: str) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all ids of a byte-level tokenizer file, one after another, and where each id starts."""
@@ -155,9 +170,9 @@ def vocabulary(path: str) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(b"".join(tokens), np.uint8), np.cumsum([0, *map(len, tokens)])
 
 
-def encode_column(texts: pa.Array, tokenizer: str) -> pa.ListArray:
+def encode_column(texts: pa.Array, coder: ChunkEncoder) -> pa.ListArray:
     """The token ids of each text, as the tokenizer file gives them without special tokens (NULL: none)."""
-    found, starts = encoder(tokenizer).encode(texts)
+    found, starts = coder.encode(texts)
     return pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(found.view(np.int32)))
 
 
@@ -188,11 +203,12 @@ def encode_texts(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts = (x for batch in batches for x, _ in pieces(batch, utf8(batch.column(text))[1], 1 << 20))
-        for batch in texts:
-            new = {ids: encode_column(batch.column(text), tokenizer)}
-            if decoded:
-                new[decoded] = decode_column(new[ids], tokenizer)
-            yield from set_columns(pa.Table.from_batches([batch]).drop_columns([text]), new).to_batches()
+        with encoder(tokenizer) as coder:
+            for batch in texts:
+                new = {ids: encode_column(batch.column(text), coder)}
+                if decoded:
+                    new[decoded] = decode_column(new[ids], tokenizer)
+                yield from set_columns(pa.Table.from_batches([batch]).drop_columns([text]), new).to_batches()
 
     added = f"`{ids}` array<int>" + (f", `{decoded}` string" if decoded else "")
     return docs.mapInArrow(run, schema_with(docs.drop(text), added))

@@ -42,20 +42,21 @@ def write_id_files(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, before = TaskContext.get().partitionId(), 0
         texts = (x for batch in batches for x, _ in pieces(batch, utf8(batch.column(1))[1], SEGMENT_BYTES))
-        for batch in texts:
-            ids, starts = encoder(tokenizer).encode(batch.column(1))
-            coded = range_coder.encode(np.insert(ids, starts[1:], end_id))
-            lists = [batch.column(0), pa.array(np.diff(starts) + 1)]
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array([part]),
-                    pa.array([before]),
-                    *(pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), x) for x in lists),
-                    *(pa.array([x]) for x in coded.values()),
-                ],
-                ["part", "first", "keys", "lengths", *coded],
-            )
-            before += coded["n"]
+        with encoder(tokenizer) as coder:
+            for batch in texts:
+                ids, starts = coder.encode(batch.column(1))
+                coded = range_coder.encode(np.insert(ids, starts[1:], end_id))
+                lists = [batch.column(0), pa.array(np.diff(starts) + 1)]
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        pa.array([part]),
+                        pa.array([before]),
+                        *(pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), x) for x in lists),
+                        *(pa.array([x]) for x in coded.values()),
+                    ],
+                    ["part", "first", "keys", "lengths", *coded],
+                )
+                before += coded["n"]
 
     wanted = docs.select(F.col(key), F.col(text))
     spread = F.xxhash64(F.col(text))  # lets a key with very many rows fill several files
