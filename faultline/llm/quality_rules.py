@@ -53,27 +53,19 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
 def repeat_words(words: Column) -> Column:
     """Number of words in windows that occur twice or more in an array of words.
 
-    Windows are compared by hash. A sorted array of hashes, whose lowest bits
-    hold the window's place, brings equal ones together.
+    Windows are compared by 64-bit hash. Sorting the hashes, each with its
+    window's place, brings equal ones together.
     """
 
-    def bits(windows: Column) -> Column:
-        return F.length(F.bin(windows))
-
-    def high(code: Column, windows: Column) -> Column:
-        return F.call_function("shiftright", code, bits(windows))
-
     def keys(codes: Column) -> Column:
-        windows = F.size(codes) - (WINDOW - 1)
         code = lambda i: F.xxhash64(*(F.get(codes, i + k) for k in range(WINDOW)))
-        key = lambda i: F.call_function("shiftleft", high(code(i), windows), bits(windows)) + i
-        return F.sort_array(F.transform(F.sequence(F.lit(0), windows - 1), key))
+        window = lambda i: F.struct(code(i).alias("code"), i.alias("at"))
+        return F.sort_array(F.transform(F.sequence(F.lit(0), F.size(codes) - WINDOW), window))
 
     def repeated(order: Column) -> Column:
-        like = lambda x, i: F.coalesce(high(x, F.size(order)) == high(F.get(order, i), F.size(order)), F.lit(False))
-        low = F.call_function("shiftleft", F.lit(1).cast("bigint"), bits(F.size(order))) - 1
+        like = lambda x, i: F.coalesce(x["code"] == F.get(order, i)["code"], F.lit(False))
         twins = F.filter(order, lambda x, i: like(x, i + 1) | like(x, i - 1))
-        return F.sort_array(F.transform(twins, lambda x: x.bitwiseAND(low)))
+        return F.sort_array(F.transform(twins, lambda x: x["at"]))
 
     def covered(at: Column) -> Column:
         reach = lambda x, i: F.least(F.lit(WINDOW), F.coalesce(F.get(at, i + 1) - x, F.lit(WINDOW)))

@@ -5,6 +5,8 @@ from __future__ import annotations
 import re
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from faultline.llm.jobs import quality_classifier_scores
 from faultline.llm.quality_model import keep_good_texts, quality_scores
 from faultline.llm.quality_rules import ablations, mask, passes, rule_ledger
@@ -44,3 +46,16 @@ def test_classifier_takes_awkward_rows(spark, docs, no_docs):
     assert quality_scores(docs, labels.limit(0)).where("score = 0.5").count() == docs.count()
     assert quality_scores(no_docs, labels).count() == 0
     assert keep_good_texts(docs, labels.limit(0)).count() == docs.count()
+
+
+def test_a_million_different_words_repeat_nothing(spark):
+    text = F.array_join(F.transform(F.sequence(F.lit(1), F.lit(1_500_000)), lambda i: F.hex(i)), " ")
+    ledger = rule_ledger(spark.range(1).select(F.col("id").alias("doc_id"), text.alias("text")))
+    assert rows(ledger, "n_words", "n_repeat_words") == [(1_500_000, 0)]
+
+
+def test_good_texts_keep_all_columns(spark, docs):
+    labels = spark.createDataFrame([(10, 1), (11, 0)], "doc_id bigint, quality int")
+    named = docs.withColumn("Measures", F.lit("own"))
+    kept = keep_good_texts(named, labels, least=0.0)
+    assert kept.schema == named.schema and rows(kept, *named.columns) == rows(named, *named.columns)
