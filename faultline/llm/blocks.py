@@ -11,6 +11,7 @@ the same blocks whatever the cluster looks like by then.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -29,6 +30,25 @@ BUCKET_BYTES = 64 << 20
 BLOCK_SCHEMA = "block bigint, n_bytes bigint, payload binary"
 
 
+def tidy(work: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]) -> Callable:
+    """``work`` for ``mapInArrow``, which gives freed memory back to the machine when a task ends.
+
+    Python workers outlive their tasks. What they hold on to is missing in the
+    next job, whose tasks may need it elsewhere.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        try:
+            yield from work(batches)
+        finally:
+            pa.default_memory_pool().release_unused()
+            trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # of the GNU C library
+            if trim:
+                trim(0)
+
+    return run
+
+
 def pack(table: pa.Table | pa.RecordBatch) -> bytes:
     """An Arrow table as compressed bytes."""
     sink = pa.BufferOutputStream()
@@ -91,7 +111,7 @@ def text_blocks(docs: DataFrame, text: str = "text", block_bytes: int = BLOCK_BY
                 )
                 number += piece.num_rows
 
-    return materialize(docs.mapInArrow(split, BLOCK_SCHEMA), "blocks")
+    return materialize(docs.mapInArrow(tidy(split), BLOCK_SCHEMA), "blocks")
 
 
 def bucket_count(blocks: DataFrame) -> int:
@@ -154,7 +174,7 @@ def shared_keys(
         return group.select(["block", "bucket", "n"]).append_column("bits", pa.array(bits, pa.binary()))
 
     found = (
-        blocks.mapInArrow(send, "bucket int, block bigint, n int, keys binary")
+        blocks.mapInArrow(tidy(send), "bucket int, block bigint, n int, keys binary")
         .groupBy("bucket")
         .applyInArrow(compare, "block bigint, bucket int, n int, bits binary")
         .groupBy("block")
@@ -188,7 +208,7 @@ def map_blocks(blocks: DataFrame, work: Callable[[dict], pa.Table], schema) -> D
             for i in range(batch.num_rows):
                 yield from work(batch.slice(i, 1).to_pylist()[0]).to_batches()
 
-    return blocks.mapInArrow(run, schema)
+    return blocks.mapInArrow(tidy(run), schema)
 
 
 def covered(starts: np.ndarray, length: int, size: int) -> np.ndarray:

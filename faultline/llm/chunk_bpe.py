@@ -12,7 +12,6 @@ single words, which the task remembers from chunk to chunk.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from contextlib import contextmanager
 from functools import lru_cache
 from itertools import chain
 
@@ -20,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from faultline.llm.blocks import pieces, schema_with, set_columns, utf8
+from faultline.llm.blocks import pieces, schema_with, set_columns, tidy, utf8
 from faultline.llm.hashing import sampled
 
 #: A chunk ends at one position in 2**CHUNK_BITS.
@@ -136,26 +135,6 @@ def list_ends(column: pa.Array) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(column.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))])
 
 
-@lru_cache(maxsize=2)
-def _encoder(path: str) -> ChunkEncoder:
-    return ChunkEncoder(path)
-
-
-@contextmanager
-def encoder(path: str) -> Iterator[ChunkEncoder]:
-    """The encoder for a tokenizer file while a task uses it.
-
-    Python workers outlive their tasks, so the words that a task has learned go
-    when it ends; only the tokenizer itself stays for the next one.
-    """
-    own = _encoder(path)
-    try:
-        yield own
-    finally:
-        own.forget()
-        pa.default_memory_pool().release_unused()
-
-
 @lru_cache(maxsize=2)
 def vocabulary(path: str) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all ids of a byte-level tokenizer file, one after another, and where each id starts."""
@@ -203,12 +182,12 @@ def encode_texts(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts = (x for batch in batches for x, _ in pieces(batch, utf8(batch.column(text))[1], 1 << 20))
-        with encoder(tokenizer) as coder:
-            for batch in texts:
-                new = {ids: encode_column(batch.column(text), coder)}
-                if decoded:
-                    new[decoded] = decode_column(new[ids], tokenizer)
-                yield from set_columns(pa.Table.from_batches([batch]).drop_columns([text]), new).to_batches()
+        coder = ChunkEncoder(tokenizer)
+        for batch in texts:
+            new = {ids: encode_column(batch.column(text), coder)}
+            if decoded:
+                new[decoded] = decode_column(new[ids], tokenizer)
+            yield from set_columns(pa.Table.from_batches([batch]).drop_columns([text]), new).to_batches()
 
     added = f"`{ids}` array<int>" + (f", `{decoded}` string" if decoded else "")
-    return docs.mapInArrow(run, schema_with(docs.drop(text), added))
+    return docs.mapInArrow(tidy(run), schema_with(docs.drop(text), added))

@@ -21,8 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faultline.llm import range_coder
-from faultline.llm.blocks import pieces, utf8
-from faultline.llm.chunk_bpe import encoder
+from faultline.llm.blocks import pieces, tidy, utf8
+from faultline.llm.chunk_bpe import ChunkEncoder
 
 #: Text bytes of a segment.
 SEGMENT_BYTES = 12 << 20
@@ -42,28 +42,28 @@ def write_id_files(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, before = TaskContext.get().partitionId(), 0
         texts = (x for batch in batches for x, _ in pieces(batch, utf8(batch.column(1))[1], SEGMENT_BYTES))
-        with encoder(tokenizer) as coder:
-            for batch in texts:
-                ids, starts = coder.encode(batch.column(1))
-                coded = range_coder.encode(np.insert(ids, starts[1:], end_id))
-                lists = [batch.column(0), pa.array(np.diff(starts) + 1)]
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array([part]),
-                        pa.array([before]),
-                        *(pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), x) for x in lists),
-                        *(pa.array([x]) for x in coded.values()),
-                    ],
-                    ["part", "first", "keys", "lengths", *coded],
-                )
-                before += coded["n"]
+        coder = ChunkEncoder(tokenizer)
+        for batch in texts:
+            ids, starts = coder.encode(batch.column(1))
+            coded = range_coder.encode(np.insert(ids, starts[1:], end_id))
+            lists = [batch.column(0), pa.array(np.diff(starts) + 1)]
+            yield pa.RecordBatch.from_arrays(
+                [
+                    pa.array([part]),
+                    pa.array([before]),
+                    *(pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), x) for x in lists),
+                    *(pa.array([x]) for x in coded.values()),
+                ],
+                ["part", "first", "keys", "lengths", *coded],
+            )
+            before += coded["n"]
 
     wanted = docs.select(F.col(key), F.col(text))
     spread = F.xxhash64(F.col(text))  # lets a key with very many rows fill several files
     (
         wanted.repartitionByRange(F.col(key), spread)
         .sortWithinPartitions(key)
-        .mapInArrow(run, f"part bigint, first bigint, keys array<{kind}>, lengths array<bigint>, {CODED}")
+        .mapInArrow(tidy(run), f"part bigint, first bigint, keys array<{kind}>, lengths array<bigint>, {CODED}")
         .write.parquet(path)
     )
 
@@ -98,4 +98,4 @@ def read_id_files(spark: SparkSession, path: str, key: str = "doc_id") -> DataFr
                 )
 
     names = ["n", "checksums", "sizes", "words"]
-    return segments.mapInArrow(run, f"`{key}` {kind}, start bigint, n_tokens bigint, ids binary")
+    return segments.mapInArrow(tidy(run), f"`{key}` {kind}, start bigint, n_tokens bigint, ids binary")

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from faultline.llm.anchor_dedup import word_spans
-from faultline.llm.blocks import map_blocks, text_blocks, unpack, utf8
+from faultline.llm.blocks import map_blocks, text_blocks, tidy, unpack, utf8
 from faultline.llm.hashing import mix, span_hashes, window_hashes
 from faultline.llm.neighbour_graph import binary, grouped, rows_of
 from faultline.storage import materialize
@@ -190,7 +190,7 @@ def duplicate_rows(blocks: DataFrame, text: str, threshold: float, size: int) ->
         F.min("id").alias("id"), F.count("*").alias("copies"), *(F.min_by(x, "id").alias(x) for x in ("block", "marks"))
     )
     classes = materialize(classes, "classes")
-    labelled = classes.where("marks is not null").select("id", "marks").mapInArrow(label, "bucket bigint, id bigint, marks binary")
+    labelled = classes.where("marks is not null").select("id", "marks").mapInArrow(tidy(label), "bucket bigint, id bigint, marks binary")
     gathered = components(grouped(labelled, "bucket", candidate_links, "a bigint, b bigint"))
 
     # A large gathering is dealt to parts; each pair of parts, and each part by itself, is a tile.

@@ -22,8 +22,8 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from faultline.llm.blocks import pieces, utf8
-from faultline.llm.chunk_bpe import encoder
+from faultline.llm.blocks import pieces, tidy, utf8
+from faultline.llm.chunk_bpe import ChunkEncoder
 
 TIERS = (256, 512, 1024, 2048)
 #: Tokens of one training step.
@@ -102,32 +102,32 @@ def pack_documents(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         before = TaskContext.get().partitionId() << 32
         texts = (x for batch in batches for x, _ in pieces(batch, utf8(batch.column(1))[1]))
-        with encoder(tokenizer) as coder:
-            for batch in texts:
-                ids, starts = coder.encode(batch.column(1))
-                ids = np.insert(ids, starts[1:], end_id).astype("<u4")
-                starts = starts + np.arange(len(starts))
-                sizes = np.diff(starts)
-                doc, start, length, sequence, offset, lengths = plan(sizes)
-                by_length = np.argsort(-lengths, kind="stable")
-                group = np.empty(len(lengths), np.int64)
-                group[by_length] = (np.cumsum(lengths[by_length]) - 1) // STEP_TOKENS
-                raw, begin = ids.tobytes(), 4 * (starts[doc] + start)
-                own = [raw[a:b] for a, b in zip(begin.tolist(), (begin + 4 * length).tolist(), strict=True)]
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        batch.column(0).take(pa.array(doc)),
-                        pa.array(start),
-                        pa.array(length),
-                        pa.array(own, pa.binary()),
-                        pa.array(sizes[doc]),
-                        pa.array(before + sequence),
-                        pa.array(offset),
-                        pa.array(lengths[sequence], pa.int32()),
-                        pa.array(before + group[sequence]),
-                    ],
-                    [key, *(x.split()[0] for x in COLUMNS.split(", "))],
-                )
-                before += len(lengths)
-
-    return docs.select(key, text).mapInArrow(run, f"`{key}` {kind}, {COLUMNS}")
+        coder = ChunkEncoder(tokenizer)
+        for batch in texts:
+            ids, starts = coder.encode(batch.column(1))
+            ids = np.insert(ids, starts[1:], end_id).astype("<u4")
+            starts = starts + np.arange(len(starts))
+            sizes = np.diff(starts)
+            doc, start, length, sequence, offset, lengths = plan(sizes)
+            by_length = np.argsort(-lengths, kind="stable")
+            group = np.empty(len(lengths), np.int64)
+            group[by_length] = (np.cumsum(lengths[by_length]) - 1) // STEP_TOKENS
+            raw, begin = ids.tobytes(), 4 * (starts[doc] + start)
+            own = [raw[a:b] for a, b in zip(begin.tolist(), (begin + 4 * length).tolist(), strict=True)]
+            yield pa.RecordBatch.from_arrays(
+                [
+                    batch.column(0).take(pa.array(doc)),
+                    pa.array(start),
+                    pa.array(length),
+                    pa.array(own, pa.binary()),
+                    pa.array(sizes[doc]),
+                    pa.array(before + sequence),
+                    pa.array(offset),
+                    pa.array(lengths[sequence], pa.int32()),
+                    pa.array(before + group[sequence]),
+                ],
+                [key, *(x.split()[0] for x in COLUMNS.split(", "))],
+            )
+            before += len(lengths)
+
+    return docs.select(key, text).mapInArrow(tidy(run), f"`{key}` {kind}, {COLUMNS}")

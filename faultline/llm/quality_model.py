@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from faultline.llm.anchor_dedup import word_spans
-from faultline.llm.blocks import pieces, utf8
+from faultline.llm.blocks import pieces, tidy, utf8
 from faultline.llm.hashing import BASE, mix, span_hashes, window_hashes
 from faultline.storage import materialize
 
@@ -77,7 +77,7 @@ def measure_texts(docs: DataFrame, key: str = "doc_id", text: str = "text") -> D
                 rows = [x.tobytes() for x in measure(piece.column(1))]
                 yield pa.RecordBatch.from_arrays([piece.column(0), pa.array(rows, pa.binary())], [key, "measures"])
 
-    return materialize(docs.select(key, text).mapInArrow(run, f"`{key}` {kind}, measures binary"), "measures")
+    return materialize(docs.select(key, text).mapInArrow(tidy(run), f"`{key}` {kind}, measures binary"), "measures")
 
 
 def matrix(column: pa.Array) -> np.ndarray:
@@ -99,7 +99,7 @@ def summed(rows: DataFrame, part: Callable[[np.ndarray, np.ndarray], np.ndarray]
         total = np.frombuffer(b"".join(group["row"].to_pylist()), np.float64).reshape(-1, shape[1]).sum(axis=0)
         return pa.table({"i": group["i"][:1], "row": pa.array([total.tobytes()], pa.binary())})
 
-    parts = rows.select("measures", F.col("label").cast("double")).mapInArrow(run, "i bigint, row binary")
+    parts = rows.select("measures", F.col("label").cast("double")).mapInArrow(tidy(run), "i bigint, row binary")
     found = {x.i: np.frombuffer(x.row, np.float64) for x in parts.groupBy("i").applyInArrow(add, parts.schema).collect()}
     return np.stack([found.get(i, np.zeros(shape[1])) for i in range(shape[0])])
 
@@ -183,7 +183,7 @@ def score_quality(measures: DataFrame, model: QualityModel, key: str = "doc_id")
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(model.score(matrix(batch.column(1))))], [key, "score"])
 
     kind = measures.schema[key].dataType.simpleString()
-    return measures.select(key, "measures").mapInArrow(run, f"`{key}` {kind}, score double")
+    return measures.select(key, "measures").mapInArrow(tidy(run), f"`{key}` {kind}, score double")
 
 
 def held_out(key: str) -> Column:
@@ -233,6 +233,6 @@ def keep_good_texts(
             good = batch.filter(pa.array(model.score(matrix(batch.column(batch.num_columns - 1))) >= least))
             yield pa.RecordBatch.from_arrays(good.columns[:-1], good.schema.names[:-1])
 
-    measured = materialize(docs.mapInArrow(add, T.StructType([*docs.schema, T.StructField(extra, T.BinaryType())])), "measured")
+    measured = materialize(docs.mapInArrow(tidy(add), T.StructType([*docs.schema, T.StructField(extra, T.BinaryType())])), "measured")
     model = fit_on_labels(measured.select(key, F.col(extra).alias("measures")), labels, key, label)
-    return measured.mapInArrow(select, docs.schema)
+    return measured.mapInArrow(tidy(select), docs.schema)
