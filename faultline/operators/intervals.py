@@ -8,13 +8,17 @@ one ``(eic, bucket)`` are packed into one array. Readings then meet their
 candidates through an equi-join on ``(eic, bucket)`` and keep the entries
 whose bounds contain their time.
 
+* An interval that overlaps very many buckets, such as a fault "until 9999",
+  is listed under longer spans instead: 512 buckets each, or 512 * 512. A
+  reading looks into the spans of every length in use, which is one join for
+  registers without such intervals. So an interval never costs more than a
+  few hundred rows, whatever its length, in streams too.
 * The packed side has one row per key, so the join never multiplies the
   readings and needs no row id or second aggregation.
 * When the packed register is below a size limit it is broadcast and the
   readings are not shuffled at all; above it, both sides are shuffled on
-  ``(eic, bucket)``, which spreads even a meter holding a large share of
-  the rows over its days, and adaptive execution splits any remaining
-  skewed bucket.
+  ``(eic, bucket)`` and a salt, which spreads even a meter holding a large
+  share of the rows over its days, and the rows of one day over several tasks.
 * Open bounds stay open (NULL). Buckets are clamped to a finite range
   ``[lo, hi]`` that covers every finite bound of the register, so an open
   interval is listed only within that range and a reading outside it is
@@ -84,6 +88,20 @@ class BucketRange:
 
     lo: int
     hi: int
+    #: Number of span lengths in use; spans of level n are SPAN ** n buckets long.
+    levels: int = 1
+
+
+#: An interval that overlaps more buckets or spans than this is listed under spans that many times longer.
+SPAN = 512
+
+
+def span_levels(buckets: int) -> int:
+    """How many span lengths an interval over so many buckets needs at most."""
+    levels = 1
+    while buckets > SPAN:
+        buckets, levels = -(-buckets // SPAN) + 1, levels + 1
+    return levels
 
 
 def bucket_range(
@@ -102,17 +120,24 @@ def bucket_range(
     row = intervals.agg(
         F.least(F.min(first_start), F.min(last_end)).alias("lo"),
         F.greatest(F.max(first_start), F.max(last_end)).alias("hi"),
+        F.max(last_end - first_start + 1).alias("longest"),
+        F.count_if(F.col("start_us").isNull() | F.col("end_us").isNull()).alias("open"),
     ).first()
     reg_lo, reg_hi = row["lo"], row["hi"]
+
+    def covered(lo: int, hi: int) -> BucketRange:
+        most = hi - lo + 1
+        return BucketRange(int(lo), int(hi), span_levels(most if row["open"] else min(most, row["longest"] or 1)))
+
     if time_range is not None and time_range[0] is not None and time_range[1] is not None:
         r_lo, r_hi = time_range[0] // bucket_micros, time_range[1] // bucket_micros
         lo = r_lo if reg_lo is None else max(reg_lo, r_lo)
         hi = r_hi if reg_hi is None else min(reg_hi, r_hi)
         if lo <= hi:
-            return BucketRange(int(lo), int(hi))
+            return covered(lo, hi)
     if reg_lo is None:
         return BucketRange(0, 0)
-    return BucketRange(int(reg_lo), int(reg_hi))
+    return covered(reg_lo, reg_hi)
 
 
 def pack_intervals(
@@ -123,7 +148,7 @@ def pack_intervals(
     bucket_micros: int = MICROS_PER_DAY,
     distinct: bool = False,
 ) -> DataFrame:
-    """List each interval under every bucket it overlaps within ``rng`` and pack per key.
+    """List each interval under every bucket or longer span it overlaps within ``rng`` and pack per key.
 
     ``intervals`` has ``key``, ``start_us`` and ``end_us`` (NULL = open) and
     the payload ``fields``. Empty and inverted intervals match nothing and
@@ -134,13 +159,17 @@ def pack_intervals(
     first = F.greatest(F.coalesce(floor_div(F.col("start_us"), bucket_micros).cast("int"), lo), lo)
     last = F.least(F.coalesce(floor_div(F.col("end_us") - 1, bucket_micros).cast("int"), hi), hi)
     nonempty = F.col("start_us").isNull() | F.col("end_us").isNull() | (F.col("start_us") < F.col("end_us"))
+    span = F.lit(1)
+    for level in range(1, rng.levels):
+        span = F.when(floor_div(last, SPAN ** (level - 1)) - floor_div(first, SPAN ** (level - 1)) >= SPAN, SPAN**level).otherwise(span)
     listed = intervals.where(F.col(key).isNotNull() & nonempty & (first <= last)).select(
         key,
-        F.explode(F.sequence(first, last)).alias("_bucket"),
+        span.alias("_span"),
+        F.explode(F.sequence(*(F.floor(x / span).cast("int") for x in (first, last)))).alias("_bucket"),
         F.struct("start_us", "end_us", *fields).alias("_iv"),
     )
     collect = F.collect_set if distinct else F.collect_list
-    return listed.groupBy(key, "_bucket").agg(collect("_iv").alias("_ivs"))
+    return listed.groupBy(key, "_span", "_bucket").agg(collect("_iv").alias("_ivs"))
 
 
 def packed_size_bytes(packed: DataFrame, key: str = KEY, n_fields: int = 1) -> int:
@@ -153,6 +182,9 @@ def packed_size_bytes(packed: DataFrame, key: str = KEY, n_fields: int = 1) -> i
     return int(row["rows"]) * 64 + int(row["key_chars"]) * 2 + int(row["entries"]) * (32 + 16 * n_fields)
 
 
+#: Parts into which the rows of one key and bucket are dealt when they are shuffled.
+SALT = 8
+
 _SIZE_UNITS = {"b": 1, "k": 1 << 10, "kb": 1 << 10, "m": 1 << 20, "mb": 1 << 20, "g": 1 << 30, "gb": 1 << 30}
 
 
@@ -179,7 +211,7 @@ def attach_intervals(
     strategy: str = "auto",
     broadcast_limit_bytes: int | None = None,
     n_fields: int = 1,
-    salt: int = 1,
+    salt: int = SALT,
 ) -> DataFrame:
     """Add ``_active``: the packed intervals whose bounds contain each point's time.
 
@@ -188,34 +220,43 @@ def attach_intervals(
     ``broadcast_limit_bytes`` (default: the session's broadcast threshold).
     One output row per input row.
 
-    With the shuffle strategy, ``salt > 1`` splits every ``(key, bucket)``
-    of the points into ``salt`` sub-keys by row position, and lists the
-    packed intervals once per sub-key, so a bucket holding a large share of
-    the rows is spread over ``salt`` tasks even where adaptive skew handling
-    is switched off. The packed side grows ``salt`` times; it is the small side.
+    With the shuffle strategy, every ``(key, bucket)`` of the points is split
+    into ``salt`` sub-keys and the packed intervals are listed once per
+    sub-key, so a bucket holding a large share of the rows is spread over
+    ``salt`` tasks even without adaptive skew handling. The packed side grows
+    ``salt`` times; it is the small side.
     """
     if strategy not in ("auto", "broadcast", "shuffle"):
         raise ValueError(f"unknown strategy {strategy!r}")
     if strategy == "auto":
         limit = _broadcast_limit(points, broadcast_limit_bytes)
         strategy = "broadcast" if limit >= 0 and packed_size_bytes(packed, key, n_fields) <= limit else "shuffle"
-    right = F.broadcast(packed) if strategy == "broadcast" else packed
     t_us = F.unix_micros(F.col(time_col))
     # greatest/least skip NULLs, so a reading without a time must be kept out of the buckets explicitly.
     bucket = F.when(
         t_us.isNotNull(),
         F.least(F.greatest(floor_div(t_us, bucket_micros).cast("int"), F.lit(rng.lo)), F.lit(rng.hi)),
     )
-    left = points.withColumn("_t_us", t_us).withColumn("_bucket", bucket)
-    on = [key, "_bucket"]
-    if strategy == "shuffle" and salt > 1:
-        # The salt follows the row's position, not its content, so even exact copies are spread.
-        left = left.withColumn("_salt", F.pmod(F.monotonically_increasing_id(), F.lit(salt)))
-        right = packed.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(salt - 1).cast("long"))))
-        on = [key, "_bucket", "_salt"]
-    joined = left.join(right, on=on, how="left")
+    joined = points.withColumn("_t_us", t_us)
+    salted = strategy == "shuffle" and salt > 1
+    if salted:
+        # By position even exact copies are spread; a stream has no positions, there the content decides.
+        spread = F.xxhash64(*points.columns) if points.isStreaming else F.monotonically_increasing_id()
+        joined = joined.withColumn("_salt", F.pmod(spread, F.lit(salt)))
+    lists = []
+    for level in range(rng.levels):
+        ivs = f"_ivs{level}"
+        right = packed.where(F.col("_span") == SPAN**level).select(key, "_bucket", F.col("_ivs").alias(ivs))
+        on = [key, "_bucket"]
+        if strategy == "broadcast":
+            right = F.broadcast(right)
+        elif salted:
+            right = right.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(salt - 1).cast("long"))))
+            on.append("_salt")
+        joined = joined.withColumn("_bucket", floor_div(bucket, SPAN**level).cast("int")).join(right, on=on, how="left")
+        lists.append(F.coalesce(ivs, F.array()))
     active = F.filter(
-        F.coalesce(F.col("_ivs"), F.array()),
+        F.concat(*lists) if len(lists) > 1 else lists[0],
         lambda iv: (iv["start_us"].isNull() | (iv["start_us"] <= F.col("_t_us")))
         & (iv["end_us"].isNull() | (F.col("_t_us") < iv["end_us"])),
     )
@@ -232,7 +273,7 @@ def label_readings(
     bucket_micros: int = MICROS_PER_DAY,
     strategy: str = "auto",
     broadcast_limit_bytes: int | None = None,
-    salt: int = 1,
+    salt: int = SALT,
 ) -> DataFrame:
     """Attach to every reading the set of faults active at its time.
 

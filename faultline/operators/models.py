@@ -15,6 +15,7 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import inheritable_thread_target
+from pyspark.ml import Model
 from pyspark.ml.classification import (
     DecisionTreeClassifier,
     GBTClassifier,
@@ -55,6 +56,7 @@ def feature_importance(
     ordered by importance descending, then attribute.
     """
     data = with_numeric_label(assemble_features(train, cols), label_col).select(label_col, FEATURES)
+    data = materialize(data.hint("rebalance"), "train")
     forest = RandomForestClassifier(labelCol=label_col, featuresCol=FEATURES, numTrees=num_trees, seed=seed)
     model = forest.fit(data)
     imp = model.featureImportances.toArray()
@@ -104,11 +106,12 @@ def multiclass_models(label_col: str) -> dict[str, Callable[[], object]]:
 
 @dataclass
 class Comparison:
-    """Scored test rows of several models, their confusion matrices and ranked metrics."""
+    """Scored test rows of several models, their confusion matrices and ranked metrics, and the fitted models by name."""
 
     predictions: DataFrame
     confusion: DataFrame
     leaderboard: DataFrame
+    models: dict[str, Model]
 
 
 def predict(
@@ -131,9 +134,13 @@ def predict(
 
 
 def training_sets(train: DataFrame, test: DataFrame, features: list[str], label_col: str) -> tuple[DataFrame, DataFrame]:
-    """Assembled training and test rows, each written once."""
+    """Assembled training and test rows, each written once.
+
+    Learners go through the training rows once or more in every iteration, so
+    these are first rebalanced into partitions of Spark's advisory size.
+    """
     tr = with_numeric_label(assemble_features(train, features), label_col)
-    return materialize(tr, "train"), materialize(assemble_features(test, features), "test")
+    return materialize(tr.hint("rebalance"), "train"), materialize(assemble_features(test, features), "test")
 
 
 def compare_models(
@@ -162,15 +169,15 @@ def compare_models(
         out = model.transform(te).select(
             F.lit(name).alias("model"), *keep, F.col("prediction").cast("double").alias("prediction")
         )
-        return materialize(out, "predictions")
+        return materialize(out, "predictions"), model
 
     workers = max(1, parallelism or len(models))
     with ThreadPoolExecutor(max_workers=workers) as pool:
-        scored = list(pool.map(inheritable_thread_target(tr.sparkSession)(fit_and_score), models.items()))
+        scored, fitted = zip(*pool.map(inheritable_thread_target(tr.sparkSession)(fit_and_score), models.items()))
     predictions = scored[0]
     for s in scored[1:]:
         predictions = predictions.unionByName(s)
     label_out = [c for c in keep if c == label_col][0]
     confusion = confusion_matrix(predictions, label_out, group_cols=["model"])
     metrics = classification_metrics(confusion, label_out, group_cols=["model"])
-    return Comparison(predictions, confusion, rank_models(metrics))
+    return Comparison(predictions, confusion, rank_models(metrics), dict(zip(models, fitted)))

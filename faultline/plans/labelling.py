@@ -20,6 +20,11 @@ def reading_time_range(readings: DataFrame, time_col: str = TIME) -> tuple[int |
     return row["lo"], row["hi"]
 
 
+def fault_codes(register: DataFrame) -> list[int]:
+    """The distinct fault types of a loaded register, ascending."""
+    return sorted(r["fault_type"] for r in register.select("fault_type").distinct().collect())
+
+
 def labelled(readings: DataFrame, register: DataFrame, strategy: str = "auto") -> DataFrame:
     """Label prepared readings against a loaded register (see :func:`faultline.operators.intervals.label_readings`).
 

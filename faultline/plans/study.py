@@ -23,7 +23,7 @@ from faultline.operators.profiles import DEFAULT_MIN_SAMPLES, daily_labels, dail
 from faultline.operators.sampling import DEFAULT_SEED, stratified_split
 from faultline.plans import tables
 from faultline.plans.cleaning import report_fit
-from faultline.plans.labelling import labelled
+from faultline.plans.labelling import fault_codes, labelled
 from faultline.storage import materialize
 
 DAY_KEY = ["eic", "day"]
@@ -66,6 +66,11 @@ class Study:
     def fault_types(self) -> DataFrame:
         return tables.fault_types(self.spark, self.data_dir)
 
+    @cached_property
+    def fault_codes(self) -> list[int]:
+        """The fault types of the register, ascending: a short list, as they come from a dictionary."""
+        return fault_codes(self.register)
+
     # -- readings ---------------------------------------------------------------
     @cached_property
     def labelled(self) -> DataFrame:
@@ -78,17 +83,17 @@ class Study:
     # -- days -------------------------------------------------------------------
     @cached_property
     def day_labels(self) -> DataFrame:
-        return daily_labels(self.labelled, min_samples=self.min_samples)
+        return daily_labels(self.labelled, min_samples=self.min_samples, codes=self.fault_codes)
 
     @cached_property
     def raw_profiles(self) -> DataFrame:
         """Daily profiles of the labelled readings before cleaning."""
-        return daily_profiles(self.labelled, min_samples=self.min_samples)
+        return daily_profiles(self.labelled, min_samples=self.min_samples, codes=self.fault_codes)
 
     @cached_property
     def profiles(self) -> DataFrame:
         """Daily profiles of the cleaned readings, cut from their lineage."""
-        return materialize(daily_profiles(self.cleaned.rows, min_samples=self.min_samples))
+        return materialize(daily_profiles(self.cleaned.rows, min_samples=self.min_samples, codes=self.fault_codes))
 
     @cached_property
     def complete_days(self) -> DataFrame:

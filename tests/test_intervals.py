@@ -168,3 +168,22 @@ def test_salted_shuffle_join_agrees(spark, data_root):
     a = label_readings(rd, reg, strategy="broadcast")
     b = label_readings(rd, reg, strategy="shuffle", salt=5)
     assert sorted(map(str, a.collect())) == sorted(map(str, b.collect()))
+
+
+def test_far_off_ends_cost_few_rows(spark):
+    from faultline.operators.intervals import bucket_range, pack_intervals, register_micros
+
+    table = [("A", "2024-01-05", "9999-12-31", 1.0), ("A", None, "2024-01-03", 2.0), ("A", "1900-01-01", "2024-02-01", 3.0), ("B", "2024-01-02", "2024-01-02", 4.0)]
+    register_rows = spark.createDataFrame(table, "eic string, s string, e string, fault_type double")
+    register_rows = register_rows.select("eic", F.expr("cast(s as timestamp_ntz)").alias("fault_start"), F.expr("cast(e as timestamp_ntz)").alias("fault_end"), "fault_type")
+    loaded = load_fault_register(register_rows.withColumn("note", F.lit(None).cast("string")))
+    spans = register_micros(loaded)
+    range_ = bucket_range(spans)
+    assert range_.levels == 3
+    assert pack_intervals(spans, ["fault_type"], range_).count() < 1000
+    times = ["1899-12-31", "1900-01-01", "1950-06-01", "2024-01-03", "2024-01-04", "2024-01-06", "2024-02-02", "9999-12-30"]
+    rd = spark.createDataFrame([(e, t) for e in "AB" for t in times], "eic string, t string").select("eic", F.col("t").cast("timestamp").alias("t_utc"))
+    for strategy in ("broadcast", "shuffle"):
+        got = {(r["eic"], str(r["t_utc"])[:10]): r["fault_types"] for r in label_readings(rd, loaded, strategy=strategy).collect()}
+        want = dict(zip(times, [[2], [2, 3], [2, 3], [2, 3], [3], [1, 3], [1], [1]], strict=True))
+        assert got == {("A", t): x for t, x in want.items()} | {("B", t): [] for t in times}
