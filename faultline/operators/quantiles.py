@@ -21,10 +21,11 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from faultline.functions import nan_to_null
+from faultline.functions import is_missing, nan_to_null
+from faultline.storage import materialize
 
 
 class EmptyColumnError(ValueError):
@@ -143,3 +144,56 @@ def exact_quantiles(
     for s in targets:
         out[s["col"]].append(float(s["answer"]))
     return out
+
+
+#: Values of a group that a task may hold at once.
+GROUP_VALUES = 200_000
+_LARGEST = 1.7976931348623157e308
+
+
+def grouped_quantiles(
+    df: DataFrame, by: list[str], value: str, probs: list[float], most: int = GROUP_VALUES, bins: int = 4096
+) -> DataFrame:
+    """Exact discrete quantiles of every group: the ``by`` columns, ``n`` and ``quantiles`` (in the order of ``probs``).
+
+    Missing values don't count; a group without any other has no row. NULL keys
+    are groups of their own. A group of at most ``most`` values is sorted in
+    one task. In a larger one, each wanted rank is first narrowed down by
+    histograms over all of the group's rows, as in :func:`exact_quantiles`,
+    until so few values are left around it. ``df`` is read twice, and once more
+    for each histogram.
+    """
+    finite = F.greatest(F.least(nan_to_null(value).cast("double"), F.lit(_LARGEST)), F.lit(-_LARGEST))
+    rows = df.select(F.struct(*by).alias("g"), F.when(~is_missing(value), finite).alias("v")).where("v is not null")
+    large = rows.groupBy("g").agg(F.count("*").alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi")).where(F.col("n") > most)
+    large = materialize(large, "large-groups")
+    picked = F.array(*(F.get("v", F.ceil(F.size("v") * F.lit(float(p))).cast("int") - 1) for p in probs))
+    small = rows.join(large.select("g"), "g", "left_anti").groupBy("g").agg(F.sort_array(F.collect_list("v")).alias("v"))
+    out = small.select("g", F.size("v").cast("bigint").alias("n"), picked.alias("quantiles"))
+    if not large.isEmpty():
+        out = out.unionByName(_large_group_quantiles(rows, large, probs, most, bins))
+    infinite = F.transform("quantiles", lambda x: F.when(F.abs(x) == _LARGEST, F.signum(x) * F.lit(float("inf"))).otherwise(x))
+    return out.select("g.*", "n", infinite.alias("quantiles"))
+
+
+def _large_group_quantiles(rows: DataFrame, large: DataFrame, probs: list[float], most: int, bins: int) -> DataFrame:
+    """Narrow each rank of each large group to a range with at most ``most`` values, then sort what lies in it."""
+    rank = F.explode(F.array(*(F.struct(F.lit(i).alias("i"), F.ceil(F.col("n") * F.lit(float(p))).alias("rank")) for i, p in enumerate(probs))))
+    targets = large.select("g", "n", "lo", "hi", F.col("n").alias("left"), rank.alias("t")).select("g", "n", "lo", "hi", "left", "t.*")
+    while not targets.where((F.col("left") > most) & (F.col("lo") < F.col("hi"))).isEmpty():
+        inside = rows.join(targets, "g").where(F.col("v").between(F.col("lo"), F.col("hi")))
+        part = (F.col("v") / 2 - F.col("lo") / 2) / (F.col("hi") / 2 - F.col("lo") / 2)
+        bucket = F.when(F.col("lo") == F.col("hi"), 0).otherwise(F.least(F.floor(part * bins), F.lit(bins - 1)))
+        counts = inside.groupBy("g", "n", "i", "rank", bucket.alias("b")).agg(
+            F.count("*").alias("left"), F.min("v").alias("lo"), F.max("v").alias("hi")
+        )
+        upto = F.sum("left").over(Window.partitionBy("g", "i").orderBy("b"))  # at most ``bins`` rows
+        counts = counts.withColumn("before", upto - F.col("left"))
+        held = counts.where((F.col("before") < F.col("rank")) & (F.col("rank") <= F.col("before") + F.col("left")))
+        targets = materialize(held.select("g", "n", "lo", "hi", "left", "i", (F.col("rank") - F.col("before")).alias("rank")), "ranks")
+    inside = rows.join(targets, "g").where(F.col("v").between(F.col("lo"), F.col("hi")))
+    one = F.when(F.col("lo") == F.col("hi"), F.col("lo"))
+    few = inside.where("lo < hi").groupBy("g", "i").agg(F.sort_array(F.collect_list("v")).alias("v"))
+    found = targets.join(few, ["g", "i"], "left").withColumn("q", F.coalesce(one, F.get("v", (F.col("rank") - 1).cast("int"))))
+    ordered = F.transform(F.sort_array(F.collect_list(F.struct("i", "q"))), lambda x: x["q"])
+    return found.groupBy("g", "n").agg(ordered.alias("quantiles"))

@@ -8,11 +8,43 @@ from pyspark.sql import functions as F
 from faultline.functions import MICROS_PER_DAY, floor_div, nan_to_null, utc_day
 from faultline.operators.features import all_defined
 from faultline.operators.intervals import attach_intervals, bucket_range, pack_intervals, register_micros
+from faultline.operators.quantiles import GROUP_VALUES, grouped_quantiles
 from faultline.plans import tables
-from faultline.plans.labelling import reading_time_range
+from faultline.plans.labelling import LABEL_READINGS_SQL, labelled, reading_time_range
 from faultline.plans.study import Study
 from faultline.schema import CHANNELS, DEVICE, KEY, TIME
 from faultline.sources.register import bind_by_position, coerce_fault_columns
+from faultline.storage import materialize
+
+def each_channel(*keep: str) -> list[str | Column]:
+    """Columns for one row per channel: ``keep``, attribute (the channel's name) and value."""
+    pairs = F.array(*(F.struct(F.lit(c).alias("attribute"), F.col(c).alias("value")) for c in CHANNELS))
+    return [*keep, F.inline(pairs)]
+
+
+def fault_channel_shift(spark: SparkSession, data_dir: str, most: int = GROUP_VALUES) -> DataFrame:
+    """How far channel values lie from their meter's fault-free median while a fault of each type is active.
+
+    ``most`` is the number of values that a task may sort at once (see ``grouped_quantiles``).
+    """
+    rows = labelled(tables.readings(spark, data_dir), tables.register(spark, data_dir))
+    healthy = rows.where("target_binary = 0").select(*each_channel(KEY))
+    levels = grouped_quantiles(healthy, [KEY, "attribute"], "value", [0.5], most)
+    levels = levels.select(KEY, "attribute", F.get("quantiles", F.lit(0)).alias("level"))
+
+    faulty = materialize(rows.where("target_binary = 1").select(KEY, *CHANNELS, F.explode("fault_types").alias("fault_type")), "faulty")
+    shifts = faulty.select(*each_channel(KEY, "fault_type")).join(levels, [KEY, "attribute"])
+    shifts = materialize(shifts.select("fault_type", "attribute", (F.col("value") - F.col("level")).alias("shift")), "shifts")
+    found = grouped_quantiles(shifts, ["fault_type", "attribute"], "shift", [0.25, 0.5, 0.75], most)
+    every = faulty.select("fault_type").distinct().select("fault_type", F.explode(F.array(*map(F.lit, CHANNELS))).alias("attribute"))
+    names = tables.fault_types(spark, data_dir).dropDuplicates(["fault_type"])
+    quantile = [F.get("quantiles", F.lit(i)).alias(name) for i, name in enumerate(("shift_q1", "shift_median", "shift_q3"))]
+    return (
+        every.join(found, ["fault_type", "attribute"], "left")
+        .join(names, "fault_type", "left")
+        .select("fault_type", "description", "attribute", F.coalesce("n", F.lit(0).cast("bigint")).alias("readings"), *quantile)
+    )
+
 
 SLOT_MICROS = 600_000_000
 REGISTER_ROW = ["eic", "fault_start", "fault_end", "fault_type"]
@@ -123,3 +155,30 @@ def detection_rate_per_fault_type(spark: SparkSession, data_dir: str) -> DataFra
     rate = F.when(F.col("days") > 0, F.col("detected") / F.col("days"))
     names = study.fault_types.dropDuplicates(["fault_type"])
     return counts.join(names, "fault_type", "left").select("fault_type", "description", "days", "detected", rate.alias("detection_rate"))
+
+
+_VALUES = "\nUNION ALL ".join(f"SELECT eic, fault_types, '{c}' AS attribute, {c} AS value FROM labels" for c in CHANNELS)
+
+FAULT_CHANNEL_SHIFT_SQL = f"""
+WITH labels AS MATERIALIZED ({LABEL_READINGS_SQL}),
+vals AS ({_VALUES}),
+healthy AS (
+  SELECT eic, attribute, value,
+    row_number() OVER (PARTITION BY eic, attribute ORDER BY value) AS r, count(*) OVER (PARTITION BY eic, attribute) AS n
+  FROM vals WHERE len(fault_types) = 0 AND value IS NOT NULL AND NOT isnan(value)
+),
+levels AS (SELECT eic, attribute, value AS level FROM healthy WHERE r = ceil(0.5 * n)),
+shifts AS (
+  SELECT fault_type, attribute, value - level AS shift,
+    row_number() OVER (PARTITION BY fault_type, attribute ORDER BY value - level) AS r,
+    count(*) OVER (PARTITION BY fault_type, attribute) AS n
+  FROM (SELECT eic, attribute, value, unnest(fault_types) AS fault_type FROM vals WHERE value IS NOT NULL AND NOT isnan(value))
+  JOIN levels USING (eic, attribute)
+),
+every AS (SELECT DISTINCT attribute, unnest(fault_types) AS fault_type FROM vals)
+SELECT fault_type, any_value(description) AS description, attribute, coalesce(any_value(n), 0) AS readings,
+  max(shift) FILTER (r = ceil(0.25 * n)) AS shift_q1, max(shift) FILTER (r = ceil(0.5 * n)) AS shift_median,
+  max(shift) FILTER (r = ceil(0.75 * n)) AS shift_q3
+FROM every LEFT JOIN shifts USING (fault_type, attribute) LEFT JOIN fault_types USING (fault_type)
+GROUP BY fault_type, attribute
+"""

@@ -38,6 +38,11 @@ def readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return prepare_readings(stored_readings(spark, data_dir))
 
 
+def stored_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw delivery as stored, with nanosecond times."""
+    return read_raw_readings(spark, table_path(data_dir, RAW_READINGS))
+
+
 def raw_delivery(spark: SparkSession, data_dir: str, strict: bool = True) -> DataFrame:
     """The raw delivery with ``t_utc`` converted to a microsecond timestamp."""
     return normalize_nanos(read_raw_readings(spark, table_path(data_dir, RAW_READINGS)), strict=strict)
