@@ -16,7 +16,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from faultline.llm.anchor_dedup import word_spans
 from faultline.llm.blocks import pieces, tidy, utf8
@@ -215,24 +214,15 @@ def keep_good_texts(
     """The rows of ``docs``, with all columns, that score ``least`` or more.
 
     NULL and empty texts are scored like any other. Without labels every text
-    scores 0.5. Each text is measured once, and kept with its measures until the
-    model is fitted.
+    scores 0.5. Texts are measured once for the fit and once to be filtered:
+    that costs less than keeping a copy of the corpus beside its measures.
     """
-    at, extra = docs.columns.index(text), "measures"
-    while extra in map(str.lower, docs.columns):
-        extra += "_"
-
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for piece, _ in pieces(batch, utf8(batch.column(at))[1]):
-                rows = pa.array([x.tobytes() for x in measure(piece.column(at))], pa.binary())
-                yield pa.RecordBatch.from_arrays([*piece.columns, rows], [*piece.schema.names, extra])
+    model = fit_on_labels(measure_texts(docs, key, text), labels, key, label)
+    at = docs.columns.index(text)
 
     def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            good = batch.filter(pa.array(model.score(matrix(batch.column(batch.num_columns - 1))) >= least))
-            yield pa.RecordBatch.from_arrays(good.columns[:-1], good.schema.names[:-1])
+            for piece, _ in pieces(batch, utf8(batch.column(at))[1]):
+                yield piece.filter(pa.array(model.score(measure(piece.column(at))) >= least))
 
-    measured = materialize(docs.mapInArrow(tidy(add), T.StructType([*docs.schema, T.StructField(extra, T.BinaryType())])), "measured")
-    model = fit_on_labels(measured.select(key, F.col(extra).alias("measures")), labels, key, label)
-    return measured.mapInArrow(tidy(select), docs.schema)
+    return docs.mapInArrow(tidy(select), docs.schema)
