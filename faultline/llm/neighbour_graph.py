@@ -25,6 +25,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from faultline.llm.blocks import tidy
 from faultline.storage import materialize
 
 #: Neighbours kept for each vector, and those that one meeting proposes to each of its members.
@@ -67,7 +68,7 @@ def grouped(rows: DataFrame, key: str, work: Callable[[pa.Table], pa.Table], sch
         if held:
             yield from work(pa.Table.from_batches(held)).to_batches()
 
-    return rows.repartition(key).sortWithinPartitions(key).mapInArrow(run, schema)
+    return rows.repartition(key).sortWithinPartitions(key).mapInArrow(tidy(run), schema)
 
 
 def compare(table: pa.Table) -> pa.Table:
