@@ -11,6 +11,7 @@ from faultline.operators.statistics import describe_channels, missing_counts, sh
 from faultline.plans import tables
 from faultline.plans.labelling import labelled, labelled_cte
 from faultline.schema import CHANNELS
+from faultline.storage import work_dir
 
 log = logging.getLogger(__name__)
 
@@ -72,18 +73,21 @@ def impute_channel_medians(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cleaned(spark: SparkSession, data_dir: str, exact: bool = False) -> cl.Cleaned:
-    """Labelled readings cleaned with global fences and medians; the fitted values are logged."""
+    """Labelled readings cleaned with global fences and medians; the fitted values are written to a table."""
     readings, lab = _labelled(spark, data_dir)
     return report_fit(cl.clean_channels(lab, exact=exact, fit_on=readings))
 
 
 def report_fit(out: cl.Cleaned) -> cl.Cleaned:
-    """Log the fences (attribute, q1, q3, lower, upper) and median fitted for every channel."""
-    for f in out.fences:
-        log.info(
-            "fence %s: q1=%r q3=%r lower=%r upper=%r median=%r",
-            f.attribute, f.q1, f.q3, f.lower, f.upper, out.medians[f.attribute],
-        )
+    """Write what was fitted to a table: attribute, q1, q3, lower, upper and median of every channel.
+
+    The table is a new one below the shared checkpoint folder; its path is logged.
+    """
+    spark = out.rows.sparkSession
+    medians = spark.createDataFrame(list(out.medians.items()), "attribute string, median double")
+    path = work_dir(spark, "fences")
+    cl.fences_table(spark, out.fences).join(medians, "attribute").coalesce(1).write.parquet(path)
+    log.info("fences and medians: %s", path)
     return out
 
 

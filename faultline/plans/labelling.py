@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +13,10 @@ from faultline.operators.validation import register_validation
 from faultline.plans import tables
 from faultline.schema import CHANNELS, KEY, TIME
 from faultline.sources import ingest_raw_readings as _ingest
-from faultline.storage import stable_dir
+from faultline.sources.register import dropped_faults
+from faultline.storage import stable_dir, work_dir
+
+log = logging.getLogger(__name__)
 
 
 def reading_time_range(readings: DataFrame, time_col: str = TIME) -> tuple[int | None, int | None]:
@@ -113,9 +118,17 @@ def ingest_raw_readings(spark: SparkSession, data_dir: str, target: str | None =
     return _ingest(spark, source, target or stable_dir(spark, "prepared-readings", source), strict=True)
 
 
-def fault_register_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Register rows counted per defect that drops them or changes how they label readings."""
-    return register_validation(tables.stored_register(spark, data_dir), tables.stored_readings(spark, data_dir))
+def fault_register_validation(spark: SparkSession, data_dir: str, dropped: str | None = None) -> DataFrame:
+    """Register rows counted per defect that drops them or changes how they label readings.
+
+    The rows that the loader drops go to the table ``dropped`` (by default a new
+    one below the shared checkpoint folder, whose path is logged).
+    """
+    register = tables.stored_register(spark, data_dir)
+    dropped = dropped or work_dir(spark, "dropped-faults")
+    dropped_faults(register).write.parquet(dropped)
+    log.info("dropped register rows: %s", dropped)
+    return register_validation(register, tables.stored_readings(spark, data_dir))
 
 
 def fault_type_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -59,9 +59,18 @@ def coerce_fault_columns(bound: DataFrame) -> DataFrame:
     )
 
 
+def _complete() -> Column:
+    return F.col("eic").isNotNull() & F.col("fault_type").isNotNull() & ~F.isnan("fault_type")
+
+
 def drop_incomplete_faults(typed: DataFrame) -> DataFrame:
     """Drop register rows without a meter or a fault type (NULL or NaN); open bounds stay."""
-    return typed.where(F.col("eic").isNotNull() & F.col("fault_type").isNotNull() & ~F.isnan("fault_type"))
+    return typed.where(_complete())
+
+
+def dropped_faults(register: DataFrame) -> DataFrame:
+    """The stored register rows that :func:`load_fault_register` drops, typed but otherwise unchanged."""
+    return coerce_fault_columns(bind_by_position(register)).where(~_complete())
 
 
 def load_fault_register(register: DataFrame) -> DataFrame:

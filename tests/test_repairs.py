@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import glob
+
 import pytest
 from pyspark.sql import functions as F
 
 from faultline.plans import tables
-from faultline.plans.labelling import labelled
+from faultline.plans.cleaning import clean_readings
+from faultline.plans.labelling import fault_register_validation, labelled
 from faultline.plans.repairs import merge_resent_readings, relabel_corrected_register
 from faultline.schema import CHANNELS
 from faultline.sources import load_fault_register
+from faultline.storage import checkpoint_root
 from tests.compare import assert_same
 
 
@@ -41,3 +45,18 @@ def test_conflicting_copies_go_to_the_review_table(spark, data_root, scratch):
     assert review.count() == differ.agg(F.sum("copies")).first()[0] > 0
     assert merged.agg(F.sum("copies")).first()[0] == stored.count()
     assert differ.where(F.greatest(*(F.array_contains("conflicts", c) & F.col(c).isNotNull() for c in CHANNELS))).isEmpty()
+
+
+def test_dropped_faults_and_fences_are_written(spark, data_root, scratch):
+    folder = f"{data_root}/odd"
+    counts = {r["check"]: r["rows"] for r in fault_register_validation(spark, folder, f"{scratch}/dropped").collect()}
+    dropped = spark.read.parquet(f"{scratch}/dropped")
+    assert dropped.count() == counts["total"] - counts["usable"] > 0
+
+    root = checkpoint_root(spark)
+    tables_before = set(glob.glob(f"{root}/faultline/fences-*".removeprefix("file:")))
+    clean_readings(spark, folder)
+    (new,) = set(glob.glob(f"{root}/faultline/fences-*".removeprefix("file:"))) - tables_before
+    fences = spark.read.parquet(new)
+    assert fences.columns == ["attribute", "q1", "q3", "lower", "upper", "median"]
+    assert fences.where("lower <= median and median <= upper").count() == len(CHANNELS)
