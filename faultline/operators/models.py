@@ -47,6 +47,16 @@ def with_numeric_label(df: DataFrame, label_col: str) -> DataFrame:
     return df.withColumn(label_col, F.col(label_col).cast("double"))
 
 
+def rebalanced(train: DataFrame, cols: list[str]) -> DataFrame:
+    """Training rows in partitions of Spark's advisory size, in an order that the rows alone decide.
+
+    Learners go through all rows once or more in every iteration, so many tiny
+    partitions cost more than the fit itself; and a forest draws its samples by
+    the order of the rows.
+    """
+    return train.hint("rebalance").sortWithinPartitions(*cols)
+
+
 def feature_importance(
     train: DataFrame, cols: list[str], label_col: str, num_trees: int = 80, seed: int = SEED
 ) -> DataFrame:
@@ -55,8 +65,8 @@ def feature_importance(
     Importances are each feature's share of the forest's impurity reduction;
     ordered by importance descending, then attribute.
     """
-    data = with_numeric_label(assemble_features(train, cols), label_col).select(label_col, FEATURES)
-    data = materialize(data.hint("rebalance"), "train")
+    data = rebalanced(with_numeric_label(assemble_features(train, cols), label_col), cols)
+    data = materialize(data.select(label_col, FEATURES), "train")
     forest = RandomForestClassifier(labelCol=label_col, featuresCol=FEATURES, numTrees=num_trees, seed=seed)
     model = forest.fit(data)
     imp = model.featureImportances.toArray()
@@ -134,13 +144,9 @@ def predict(
 
 
 def training_sets(train: DataFrame, test: DataFrame, features: list[str], label_col: str) -> tuple[DataFrame, DataFrame]:
-    """Assembled training and test rows, each written once.
-
-    Learners go through the training rows once or more in every iteration, so
-    these are first rebalanced into partitions of Spark's advisory size.
-    """
-    tr = with_numeric_label(assemble_features(train, features), label_col)
-    return materialize(tr.hint("rebalance"), "train"), materialize(assemble_features(test, features), "test")
+    """Assembled training and test rows, each written once."""
+    tr = rebalanced(with_numeric_label(assemble_features(train, features), label_col), features)
+    return materialize(tr, "train"), materialize(assemble_features(test, features), "test")
 
 
 def compare_models(

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import bisect
 import os
 
 import pytest
 from pyspark.sql import functions as F
 
 from faultline.operators.evaluation import classification_metrics
+from faultline.plans import cleaning, models
 from faultline.plans.study import Study
 from faultline.schema import CHANNELS
 
@@ -73,3 +75,34 @@ def test_models_find_the_planted_signal(planted, target):
         assert totals[r["model"]] == r["count"]
     again = classification_metrics(cmp.confusion, label, group_cols=["model"]).collect()
     assert {r["model"]: r["f1"] for r in again} == {r["model"]: r["f1"] for r in board}
+
+
+@pytest.mark.parametrize(
+    ("target", "name", "job"),
+    [
+        ("binary", "logistic_regression", models.logistic_binary_predictions),
+        ("binary", "random_forest", models.forest_binary_predictions),
+        ("binary", "gradient_boosted_trees", models.boosted_binary_predictions),
+        ("multiclass", "logistic_regression", models.logistic_multiclass_predictions),
+        ("multiclass", "random_forest", models.forest_multiclass_predictions),
+        ("multiclass", "decision_tree", models.tree_multiclass_predictions),
+    ],
+)
+def test_prediction_jobs_agree_with_the_comparison(spark, planted, target, name, job):
+    found = job(spark, planted.data_dir)
+    ranked = planted.comparison(target).predictions.where(F.col("model") == name).drop("model")
+    assert found.columns == ranked.columns
+    assert sorted(map(tuple, found.collect())) == sorted(map(tuple, ranked.collect()))
+
+
+def test_channel_summary_values(spark, planted):
+    got = {r["summary"]: r for r in cleaning.channel_summary(spark, planted.data_dir).collect()}
+    for c in CHANNELS:
+        values = sorted(r[0] for r in planted.stored_readings.select(c).collect())
+        mean = sum(values) / len(values)
+        assert (got["count"][c], got["min"][c], got["max"][c]) == (len(values), values[0], values[-1])
+        assert got["mean"][c] == pytest.approx(mean)
+        assert got["stddev"][c] == pytest.approx((sum((x - mean) ** 2 for x in values) / (len(values) - 1)) ** 0.5)
+        for share in (25, 50, 75):
+            rank = bisect.bisect_left(values, got[f"{share}%"][c])
+            assert abs(rank - share / 100 * len(values)) <= 0.01 * len(values) + 1
