@@ -11,12 +11,14 @@ single words, which the task remembers from chunk to chunk.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from faultline.llm.blocks import pieces, schema_with, set_columns, tidy, utf8
@@ -29,6 +31,7 @@ MOST_KNOWN = 1 << 19
 #: Words handed to the tokenizer in one call.
 AT_ONCE = 1 << 12
 
+
 def _classes() -> np.ndarray:
     """For each byte value: 1, it may end a word; 2, it may end punctuation; 4, a word ends before it; 8, both do."""
     byte = np.arange(256)
@@ -57,6 +60,7 @@ class ChunkEncoder:
     """A tokenizer file with the words that it has encoded so far."""
 
     def __init__(self, path: str):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
@@ -66,7 +70,7 @@ class ChunkEncoder:
         self.forget()
 
     def forget(self) -> None:
-        self.known: dict[bytes, int] = {}
+        self.known = pa.array([], pa.large_binary())
         self.ids, self.starts = np.zeros(0, np.uint32), np.zeros(1, np.int64)
 
     def exact_joins(self, raw: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -88,22 +92,23 @@ class ChunkEncoder:
     def words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all words, one after another, and the number of ids of each."""
         coded = words.dictionary_encode()
-        raw, offsets = utf8(coded.dictionary.view(pa.large_string()))
-        text, ends = raw.tobytes(), offsets.tolist()
-        names = [text[a:b] for a, b in zip(ends, ends[1:], strict=False)]
+        names = coded.dictionary
         if len(self.known) > MOST_KNOWN:
             self.forget()
-        new = [x for x in names if x not in self.known]
-        ids, sizes = [self.ids], []
+        found = pc.index_in(names, self.known)
+        unknown = found.is_null()
+        new, ids, sizes = names.filter(unknown), [self.ids], []
         for i in range(0, len(new), AT_ONCE):  # the library's results take far more room than the ids
-            texts = [x.decode("utf-8", "replace") for x in new[i : i + AT_ONCE]]
-            found = [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-            ids.append(np.fromiter(chain.from_iterable(found), np.uint32))
-            sizes += map(len, found)
-        self.known.update(zip(new, range(len(self.known), len(self.known) + len(new)), strict=True))
+            texts = [x.decode("utf-8", "replace") for x in new[i : i + AT_ONCE].to_pylist()]
+            lists = [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+            ids.append(np.fromiter(chain.from_iterable(lists), np.uint32))
+            sizes += map(len, lists)
+        place = found.fill_null(0).to_numpy().astype(np.int64)
+        place[unknown.to_numpy(zero_copy_only=False)] = len(self.known) + np.arange(len(new))
+        self.known = pa.concat_arrays([self.known, new])
         self.ids = np.concatenate(ids)
         self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(sizes, dtype=np.int64)])
-        place = np.fromiter(map(self.known.__getitem__, names), np.int64, len(names))[coded.indices.to_numpy()]
+        place = place[coded.indices.to_numpy()]
         sizes = np.diff(self.starts)[place]
         return take(self.ids, self.starts[place], sizes), sizes
 

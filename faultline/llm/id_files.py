@@ -4,7 +4,7 @@ A file is a Parquet table whose rows are segments of whole documents:
 
 - part, first: the file's place in the order, and the ids of the file before the segment;
 - keys, lengths: the segment's documents and their numbers of ids;
-- n, checksums, sizes, words: the ids as ``range_coder`` codes them.
+- n, counts, checksums, sizes, words: the ids as ``range_coder`` codes them.
 
 Segments are read independently, so a large file is shared among tasks and a
 damaged block is noticed without reading the rest.
@@ -26,7 +26,7 @@ from faultline.llm.chunk_bpe import ChunkEncoder
 
 #: Text bytes of a segment.
 SEGMENT_BYTES = 12 << 20
-CODED = "n bigint, checksums binary, sizes binary, words binary"
+CODED = "n bigint, counts binary, checksums binary, sizes binary, words binary"
 
 
 def write_id_files(
@@ -36,6 +36,7 @@ def write_id_files(
 
     NULL keys come first, rows with equal keys stay side by side, and a NULL
     text has only its ``end_id``. Columns other than these two are not written.
+    Ids must be below 2**20, else the job fails.
     """
     kind = docs.schema[key].dataType.simpleString()
 
@@ -97,5 +98,5 @@ def read_id_files(spark: SparkSession, path: str, key: str = "doc_id") -> DataFr
                     [key, "start", "n_tokens", "ids"],
                 )
 
-    names = ["n", "checksums", "sizes", "words"]
+    names = ["n", "counts", "checksums", "sizes", "words"]
     return segments.mapInArrow(tidy(run), f"`{key}` {kind}, start bigint, n_tokens bigint, ids binary")

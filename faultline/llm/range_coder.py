@@ -1,13 +1,14 @@
 """A range coder for token ids that codes thousands of blocks side by side.
 
-Every block starts from an empty model and can be decoded alone, so numpy codes
+Every block starts from the same model and can be decoded alone, so numpy codes
 the n-th id of all blocks in one step. The model predicts one id from the last
-two ids (order 2), one from the last id (order 1), and the number of bits of any
-other id from how often each number came up so far (order 0). How far each order
-is trusted follows its hits in the block. The mixed prediction is the interval
-that the coder narrows; the bits of an id below its first go in as they are.
+two ids (order 2), one from the last id (order 1), and any id by how often it
+occurs in the whole segment (order 0; these counts are stored with the blocks).
+How far orders 2 and 1 are trusted follows their hits in the block. The mixed
+prediction is the interval that the coder narrows.
 
-All arithmetic is on integers, so a file reads the same on every machine.
+Divisions are between integers that a double holds exactly, and their quotients
+are too small to be rounded up, so a file reads the same on every machine.
 """
 
 from __future__ import annotations
@@ -17,107 +18,131 @@ import zlib
 import numpy as np
 
 BLOCK = 1024
-CLASSES = 18
-TOTAL_BITS, CLASS_BITS, SLOT_BITS = 16, 12, 9
-#: Parts of the interval that a prediction tends to, per 2**TOTAL_BITS, after hits and after misses.
-SURE, UNSURE = 56000, 200
+#: Ids must be smaller.
+MOST_IDS = 1 << 20
+SLOT_BITS = 9
+#: The coder divides its interval into 2**PART_BITS parts; trust is given in 2**TRUST_BITS.
+PART_BITS, TRUST_BITS = 24, 16
+FINE = PART_BITS - TRUST_BITS
+#: Trust that a prediction tends to after hits and after misses, and the most that both may have together.
+SURE, UNSURE, MOST_TRUST = 56000, 200, 61440
 U = np.uint64
-#: Number of bits of every id.
-KINDS = np.frexp(np.arange(1 << 17, dtype=np.float64))[1].astype(np.int64)
+LEAST_WIDTH = U(1 << 32)
+
+
+class Frequencies:
+    """Order 0: the shares of all ids that occur, which add up to 2**bits."""
+
+    def __init__(self, ids: np.ndarray, counts: np.ndarray):
+        self.ids = ids
+        self.bits = max(TRUST_BITS, (2 * len(ids)).bit_length())
+        if self.bits > PART_BITS - 4:
+            raise ValueError(f"{len(ids)} different token ids are too many for one segment")
+        room, counts = (1 << self.bits) - len(ids), counts.astype(np.int64)
+        shares = 1 + counts * room // max(1, counts.sum())
+        if len(ids):
+            shares[np.argmax(counts)] += (1 << self.bits) - shares.sum()
+        self.borders = np.concatenate([[0], np.cumsum(shares)]).astype(U)
+        self.symbols = np.repeat(np.arange(len(ids), dtype=np.uint32), shares)
 
 
 class Model:
     """The predictions for the next id of each block."""
 
-    def __init__(self, blocks: int):
-        self.slots = np.arange(blocks) << SLOT_BITS
+    def __init__(self, blocks: int, frequencies: Frequencies):
+        self.borders, self.scale = frequencies.borders, U(frequencies.bits - FINE)
+        self.slots = np.arange(blocks, dtype=np.int64) << SLOT_BITS
         self.after = np.zeros((2, blocks << SLOT_BITS), np.uint32)
         self.trust = np.full((2, blocks), 4000, np.int32)
-        self.seen = np.ones(blocks * CLASSES, np.int32)
-        self.row = np.arange(blocks) * CLASSES
-        self.last = np.zeros((2, blocks), np.uint32)
-        self.step = 0
+        self.last, self.mixed = np.zeros(blocks, np.uint32), np.zeros(blocks, np.uint32)
 
     def predict(self) -> None:
         """Set the two predicted ids and the borders of their parts of the interval."""
-        if self.step % 32 == 0:
-            share = np.cumsum(self.seen.reshape(-1, CLASSES), axis=1)
-            share = share * ((1 << CLASS_BITS) - CLASSES) // share[:, -1:] + np.arange(1, CLASSES + 1)
-            self.ends = share.astype(np.int32)
-            self.starts = np.zeros_like(self.ends)
-            self.starts[:, 1:] = self.ends[:, :-1]
-        one = self.last[0] * np.uint32(0x9E3779B1)
-        two = (one ^ self.last[1]) * np.uint32(0x85EBCA6B)
+        one = self.last * np.uint32(0x9E3779B1)
+        two = (one ^ self.mixed) * np.uint32(0x85EBCA6B)
+        self.mixed = one >> np.uint32(7)
         self.slot = [self.slots + (x >> np.uint32(32 - SLOT_BITS)) for x in (two, one)]
         self.guess = [self.after[k].take(self.slot[k]) for k in (0, 1)]
-        self.first = self.trust[0]
-        self.second = self.first + ((61440 - self.first) * (self.trust[1] >> 2) >> (TOTAL_BITS - 2))
-        self.rest = (1 << TOTAL_BITS) - self.second
-
-    def interval(self, two: np.ndarray, one: np.ndarray, kind: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Start and width of an outcome: the order-2 guess, the order-1 guess, or an id of ``kind`` bits."""
-        at = self.row + kind
-        start = self.second + (self.rest * self.starts.ravel().take(at) >> CLASS_BITS)
-        end = self.second + (self.rest * self.ends.ravel().take(at) >> CLASS_BITS)
+        first = self.trust[0]
+        second = first + ((MOST_TRUST - first) * (self.trust[1] >> 2) >> (TRUST_BITS - 2))
+        self.first, self.second = first.astype(U) << U(FINE), second.astype(U) << U(FINE)
+        self.rest = ((1 << TRUST_BITS) - second).astype(U)
+
+    def interval(self, now: np.ndarray, two: np.ndarray, one: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Start and width of the part of each outcome: the order-2 guess, the order-1 guess, or an id by order 0."""
+        start = self.second + (self.rest * self.borders.take(now) >> self.scale)
+        end = self.second + (self.rest * self.borders.take(now + np.uint32(1)) >> self.scale)
         np.copyto(start, self.first, where=one)
         np.copyto(end, self.second, where=one)
-        np.copyto(start, 0, where=two)
+        np.copyto(start, U(0), where=two)
         np.copyto(end, self.first, where=two)
-        return start.astype(U), (end - start).astype(U)
+        end -= start
+        return start, end
 
-    def learn(self, ids: np.ndarray, two: np.ndarray, one: np.ndarray, kind: np.ndarray) -> None:
-        """Take in the ids that came."""
+    def learn(self, now: np.ndarray, two: np.ndarray, one: np.ndarray) -> None:
+        """Take in the ids that came; order 1 is judged only where order 2 was wrong."""
         for k, hit in enumerate((two, one)):
-            self.after[k][self.slot[k]] = ids
-            change = np.where(hit, SURE, UNSURE).astype(np.int32)
+            self.after[k][self.slot[k]] = now
+            change = hit * np.int32(SURE - UNSURE)
+            change += np.int32(UNSURE)
             change -= self.trust[k]
             change >>= 4
-            self.trust[k] = self.trust[k] + (change if k == 0 else change * ~two)
-        self.seen[self.row + kind] += ~(two | one)
-        self.last[1] = self.last[0]
-        self.last[0] = ids
-        self.step += 1
+            if k:
+                change *= ~two
+            self.trust[k] += change
+        self.last = now
 
 
 def encode(ids: np.ndarray) -> dict[str, bytes | int]:
-    """Code ids below 2**17 in blocks of ``BLOCK``: their number, checksums, sizes in 16-bit words and words."""
+    """Code ids below ``MOST_IDS`` in blocks of ``BLOCK``.
+
+    Returns their number, the order-0 counts, and the blocks' checksums, sizes in 16-bit words and words.
+    """
     n = len(ids)
+    if n and ids.max() >= MOST_IDS:
+        raise ValueError(f"token id {ids.max()} is too large, the limit is {MOST_IDS - 1}")
+    counts = np.bincount(ids, minlength=1)
+    present = np.flatnonzero(counts)
+    frequencies = Frequencies(present, counts[present])
+    symbol = np.zeros(len(counts), np.uint32)
+    symbol[present] = np.arange(len(present))
     count = -(-n // BLOCK)
     whole = np.zeros(count * BLOCK, np.uint32)
-    whole[:n] = ids
+    whole[:n] = symbol[ids]
     by_block = whole.reshape(count, BLOCK)
     by_step = np.ascontiguousarray(by_block.T)
-    model = Model(count)
+    model = Model(count, frequencies)
     low, width = np.zeros(count, U), np.full(count, (1 << 48) - 1, U)
-    words, used = np.zeros((count, 2 * BLOCK + 3), np.uint32), np.zeros(count, np.int64)
+    words = np.zeros(count * (2 * BLOCK + 3), np.uint32)
+    first = np.arange(count) * (2 * BLOCK + 3)
+    at = first.copy()
 
     def shift(who: np.ndarray) -> None:
-        words[who, used[who]] = low[who] >> U(32)  # a 17th bit is carried on below
-        used[who] += 1
-        low[who] = (low[who] & U(0xFFFFFFFF)) << U(16)
+        lows, place = low[who], at[who]
+        words[place] = lows >> U(32)  # a 17th bit is carried on below
+        at[who] = place + 1
+        low[who] = (lows & U(0xFFFFFFFF)) << U(16)
         width[who] <<= U(16)
 
     for now in by_step:
         model.predict()
         two, one = now == model.guess[0], now == model.guess[1]
-        kind = KINDS.take(now)
-        start, share = model.interval(two, one, kind)
-        part = width >> U(TOTAL_BITS)
-        low += part * start
-        width = part * share
-        shift(np.flatnonzero(width < U(1 << 32)))
-        bits = (np.maximum(kind - 1, 0) * ~(two | one)).astype(U)
-        width >>= bits
-        low += width * (now & ((U(1) << bits) - U(1)))
-        shift(np.flatnonzero(width < U(1 << 32)))
-        model.learn(now, two, one, kind)
+        start, share = model.interval(now, two, one)
+        width >>= U(PART_BITS)
+        low += width * start
+        width *= share
+        while len(who := np.flatnonzero(width < LEAST_WIDTH)):
+            shift(who)
+        model.learn(now, two, one)
     for _ in range(3):
         shift(np.arange(count))
+    used, words = at - first, words.reshape(count, 2 * BLOCK + 3)
     for i in range(words.shape[1] - 1, 0, -1):
         words[:, i - 1] += words[:, i] >> np.uint32(16)
     inside = np.arange(words.shape[1]) < used[:, None]
     return {
         "n": n,
+        "counts": np.stack([present, counts[present]]).astype("<u4").tobytes(),
         "checksums": np.array([zlib.crc32(x) for x in by_block], "<u4").tobytes(),
         "sizes": used.astype("<u2").tobytes(),
         "words": (words[inside] & np.uint32(0xFFFF)).astype("<u2").tobytes(),
@@ -128,45 +153,44 @@ def decode(coded: dict[str, bytes | int]) -> np.ndarray:
     """The ids that ``encode`` coded. Raises ValueError if a block's checksum doesn't match."""
     sizes = np.frombuffer(coded["sizes"], "<u2").astype(np.int64)
     count = len(sizes)
-    source = np.append(np.frombuffer(coded["words"], "<u2").astype(U), np.zeros(4, U))
+    if not count:
+        return np.zeros(0, np.uint32)
+    frequencies = Frequencies(*np.frombuffer(coded["counts"], "<u4").reshape(2, -1))
+    source = np.append(np.frombuffer(coded["words"], "<u2").astype(U), np.zeros(2 * BLOCK, U))
     at = np.cumsum(sizes) - sizes
-    model = Model(count)
+    model = Model(count, frequencies)
     code = source[at] << U(32) | source[at + 1] << U(16) | source[at + 2]
     at += 3
     width = np.full(count, (1 << 48) - 1, U)
     by_step = np.zeros((BLOCK, count), np.uint32)
 
     def shift(who: np.ndarray) -> None:
-        code[who] = code[who] << U(16) | source[at[who]]
-        at[who] += 1
+        place = at[who]
+        code[who] = code[who] << U(16) | source.take(place, mode="clip")
+        at[who] = place + 1
         width[who] <<= U(16)
 
     for step in range(BLOCK):
         model.predict()
-        part = width >> U(TOTAL_BITS)
-        value = np.minimum(code // part, U(0xFFFF)).astype(np.int32)
+        width >>= U(PART_BITS)
+        value = np.minimum((code / width).astype(U), U((1 << PART_BITS) - 1))
         two = value < model.first
         one = (value < model.second) & ~two
-        known = two | one
-        borders = model.second[:, None] + (model.rest[:, None] * model.ends[:, :-1] >> CLASS_BITS)
-        kind = (borders <= value[:, None]).sum(axis=1)
-        start, share = model.interval(two, one, kind)
-        code -= part * start
-        width = part * share
-        shift(np.flatnonzero(width < U(1 << 32)))
-        bits = (np.maximum(kind - 1, 0) * ~known).astype(U)
-        width >>= bits
-        below = code // width
-        code -= width * below
-        shift(np.flatnonzero(width < U(1 << 32)))
-        now = np.where(kind > 0, (U(1) << bits) | below, U(0)).astype(np.uint32)
+        inside = np.maximum(value, model.second) - model.second + U(1)
+        place = ((inside << model.scale) - U(1)) / model.rest
+        now = frequencies.symbols.take(place.astype(np.int64))
         np.copyto(now, model.guess[1], where=one)
         np.copyto(now, model.guess[0], where=two)
         one = now == model.guess[1]
-        model.learn(now, two, one, KINDS.take(now))
+        start, share = model.interval(now, two, one)
+        code -= width * start
+        width *= share
+        while len(who := np.flatnonzero(width < LEAST_WIDTH)):
+            shift(who)
+        model.learn(now, two, one)
         by_step[step] = now
     by_block = np.ascontiguousarray(by_step.T)
     wrong = np.flatnonzero(np.array([zlib.crc32(x) for x in by_block], np.uint32) != np.frombuffer(coded["checksums"], "<u4"))
     if len(wrong):
         raise ValueError(f"{len(wrong)} blocks of token ids are damaged, the first is block {wrong[0]}")
-    return by_block.ravel()[: coded["n"]]
+    return frequencies.ids[by_block.ravel()[: coded["n"]]].astype(np.uint32)

@@ -6,6 +6,7 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+import zstandard
 from tokenizers import Tokenizer
 
 from faultline.llm import range_coder
@@ -30,12 +31,24 @@ def test_byte_level_ids_decode_to_the_text(docs, texts, tokenizers):
     assert rows(got, "doc_id", "back") == sorted(((k, x or "") for k, x in texts), key=repr)
 
 
-@pytest.mark.parametrize("ids", [[], [5], [131071] * 3000, list(range(5000)), [i * i % 977 for i in range(9000)]])
+@pytest.mark.parametrize("ids", [[], [5], [(1 << 20) - 1] * 3000, list(range(0, 1 << 20, 7)), list(range(5000)), [i * i % 977 for i in range(9000)]])
 def test_range_coder_round_trip(ids):
     coded = range_coder.encode(np.array(ids, np.uint32))
     assert range_coder.decode(coded).tolist() == ids
 
 
+def test_range_coder_refuses_ids_beyond_its_limit():
+    with pytest.raises(ValueError, match="too large"):
+        range_coder.encode(np.array([1 << 20], np.uint32))
+
+
+def test_coded_ids_are_smaller_than_zstandard_makes_them():
+    ids = np.random.default_rng(1).zipf(1.3, 200_000).clip(1, 40_000).astype(np.uint32)
+    coded = range_coder.encode(ids)
+    size = sum(len(x) for x in coded.values() if isinstance(x, bytes))
+    assert size < len(zstandard.compress(ids.astype("<u2").tobytes()))
+
+
 def test_a_damaged_block_is_noticed():
     coded = range_coder.encode(np.arange(3000, dtype=np.uint32))
     coded["words"] = coded["words"][:100] + bytes([coded["words"][100] ^ 1]) + coded["words"][101:]
