@@ -142,7 +142,7 @@ def encode(ids: np.ndarray) -> dict[str, bytes | int]:
     inside = np.arange(words.shape[1]) < used[:, None]
     return {
         "n": n,
-        "counts": np.stack([present, counts[present]]).astype("<u4").tobytes(),
+        "counts": zlib.compress(np.stack([np.diff(present, prepend=0), counts[present]]).astype("<u4").tobytes()),
         "checksums": np.array([zlib.crc32(x) for x in by_block], "<u4").tobytes(),
         "sizes": used.astype("<u2").tobytes(),
         "words": (words[inside] & np.uint32(0xFFFF)).astype("<u2").tobytes(),
@@ -155,7 +155,8 @@ def decode(coded: dict[str, bytes | int]) -> np.ndarray:
     count = len(sizes)
     if not count:
         return np.zeros(0, np.uint32)
-    frequencies = Frequencies(*np.frombuffer(coded["counts"], "<u4").reshape(2, -1))
+    steps, counts = np.frombuffer(zlib.decompress(coded["counts"]), "<u4").reshape(2, -1)
+    frequencies = Frequencies(np.cumsum(steps), counts)
     source = np.append(np.frombuffer(coded["words"], "<u2").astype(U), np.zeros(2 * BLOCK, U))
     at = np.cumsum(sizes) - sizes
     model = Model(count, frequencies)
