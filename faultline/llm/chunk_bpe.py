@@ -6,7 +6,7 @@ share it. A join of two chunks is exact if the tokenizer never builds a token ac
 it: before white space or punctuation that follows a letter or digit. Any other
 join is repaired: the chunk takes in what follows, up to the next exact join, and
 is encoded as a whole. Inside a chunk, the parts between exact joins are mostly
-single words, which the task remembers from chunk to chunk.
+single words, which a worker process remembers from chunk to chunk and task to task.
 """
 
 from __future__ import annotations
@@ -26,8 +26,10 @@ from faultline.llm.hashing import sampled
 
 #: A chunk ends at one position in 2**CHUNK_BITS.
 CHUNK_BITS = 8
-#: Distinct words that a task remembers; it starts anew beyond them.
+#: Distinct words that a process remembers; it starts anew beyond them.
 MOST_KNOWN = 1 << 19
+#: Bytes of these words; text without white space or punctuation makes long ones.
+MOST_KNOWN_BYTES = 32 << 20
 #: Words handed to the tokenizer in one call.
 AT_ONCE = 1 << 12
 
@@ -56,6 +58,23 @@ def cut_at(raw: np.ndarray, ends: np.ndarray) -> pa.Array:
     return pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(ends) - 1, buffers)
 
 
+class Words:
+    """Words with their token ids, as Arrow and numpy arrays: about 20 MB at ``MOST_KNOWN`` ordinary words."""
+
+    def __init__(self):
+        self.forget()
+
+    def forget(self) -> None:
+        self.known = pa.array([], pa.large_binary())
+        self.ids, self.starts = np.zeros(0, np.uint32), np.zeros(1, np.int64)
+
+
+@lru_cache(maxsize=1)
+def remembered(path: str) -> Words:
+    """The words that this process has encoded with a tokenizer file; later tasks go on with them."""
+    return Words()
+
+
 class ChunkEncoder:
     """A tokenizer file with the words that it has encoded so far."""
 
@@ -67,11 +86,7 @@ class ChunkEncoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.added = [x.content.encode() for x in self.tokenizer.get_added_tokens_decoder().values()]
-        self.forget()
-
-    def forget(self) -> None:
-        self.known = pa.array([], pa.large_binary())
-        self.ids, self.starts = np.zeros(0, np.uint32), np.zeros(1, np.int64)
+        self.memory = remembered(path)
 
     def exact_joins(self, raw: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Positions across which no token reaches, with those where rows begin and end."""
@@ -92,25 +107,25 @@ class ChunkEncoder:
     def words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all words, one after another, and the number of ids of each."""
         coded = words.dictionary_encode()
-        names = coded.dictionary
-        if len(self.known) > MOST_KNOWN:
-            self.forget()
-        found = pc.index_in(names, self.known)
+        names, memory = coded.dictionary, self.memory
+        if len(memory.known) > MOST_KNOWN or memory.known.nbytes > MOST_KNOWN_BYTES:
+            memory.forget()
+        found = pc.index_in(names, memory.known)
         unknown = found.is_null()
-        new, ids, sizes = names.filter(unknown), [self.ids], []
+        new, ids, sizes = names.filter(unknown), [memory.ids], []
         for i in range(0, len(new), AT_ONCE):  # the library's results take far more room than the ids
             texts = [x.decode("utf-8", "replace") for x in new[i : i + AT_ONCE].to_pylist()]
             lists = [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
             ids.append(np.fromiter(chain.from_iterable(lists), np.uint32))
             sizes += map(len, lists)
         place = found.fill_null(0).to_numpy().astype(np.int64)
-        place[unknown.to_numpy(zero_copy_only=False)] = len(self.known) + np.arange(len(new))
-        self.known = pa.concat_arrays([self.known, new])
-        self.ids = np.concatenate(ids)
-        self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(sizes, dtype=np.int64)])
+        place[unknown.to_numpy(zero_copy_only=False)] = len(memory.known) + np.arange(len(new))
+        memory.known = pa.concat_arrays([memory.known, new])
+        memory.ids = np.concatenate(ids)
+        memory.starts = np.concatenate([memory.starts, memory.starts[-1] + np.cumsum(sizes, dtype=np.int64)])
         place = place[coded.indices.to_numpy()]
-        sizes = np.diff(self.starts)[place]
-        return take(self.ids, self.starts[place], sizes), sizes
+        sizes = np.diff(memory.starts)[place]
+        return take(memory.ids, memory.starts[place], sizes), sizes
 
     def encode(self, column: pa.ChunkedArray | pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of a text column, and where each row starts in them (NULL: no ids)."""
