@@ -78,3 +78,17 @@ def stratified_sample(
     else:
         p = F.lit(float(fraction))
     return df.where(F.rand(seed) < p)
+
+
+def deal_into_groups(rows: DataFrame, key: str, groups: int, seed: int = DEFAULT_SEED, bits: int = 12) -> DataFrame:
+    """The distinct values of ``key`` (NULL is one) with a random ``group`` from 0; group sizes differ by one at most.
+
+    Values are ranked by hash bucket, as in ``stratified_split``; only the counts of the ``2**bits`` buckets meet in one task.
+    """
+    keyed = rows.select(key).distinct().withColumn("_h", seeded_hash(seed, key))
+    keyed = keyed.withColumn("_b", F.shiftright("_h", 64 - bits))
+    before = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    counts = keyed.groupBy("_b").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = counts.select("_b", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    rank = F.col("_offset") + F.row_number().over(Window.partitionBy("_b").orderBy("_h", key))
+    return keyed.join(offsets, "_b").select(key, (rank % groups).cast("int").alias("group"))
