@@ -7,7 +7,7 @@ import glob
 import pytest
 from pyspark.sql import functions as F
 
-from faultline.plans import tables
+from faultline.plans import repairs, tables
 from faultline.plans.cleaning import clean_readings
 from faultline.plans.labelling import fault_register_validation, labelled
 from faultline.plans.repairs import merge_resent_readings, relabel_corrected_register
@@ -47,6 +47,13 @@ def test_conflicting_copies_go_to_the_review_table(spark, data_root, scratch):
     assert differ.where(F.greatest(*(F.array_contains("conflicts", c) & F.col(c).isNotNull() for c in CHANNELS))).isEmpty()
 
 
+def test_copies_are_merged_in_portions_of_bounded_size(spark, data_root, scratch, monkeypatch):
+    plans, write = [], repairs.materialize
+    monkeypatch.setattr(repairs, "materialize", lambda df, name: plans.append(df._jdf.queryExecution().toString()) or write(df, name))
+    merge_resent_readings(spark, f"{data_root}/sf0.001", f"{scratch}/review")
+    assert "REBALANCE_PARTITIONS_BY_COL" in plans[0]
+
+
 def test_dropped_faults_and_fences_are_written(spark, data_root, scratch):
     folder = f"{data_root}/odd"
     counts = {r["check"]: r["rows"] for r in fault_register_validation(spark, folder, f"{scratch}/dropped").collect()}
