@@ -26,12 +26,12 @@ from faultline.llm.hashing import sampled
 
 #: A chunk ends at one position in 2**CHUNK_BITS.
 CHUNK_BITS = 8
-#: Distinct words that a process remembers; it starts anew beyond them.
+#: Distinct words that a process remembers; beyond them it keeps those of the latest text.
 MOST_KNOWN = 1 << 19
 #: Bytes of these words; text without white space or punctuation makes long ones.
 MOST_KNOWN_BYTES = 32 << 20
-#: Words handed to the tokenizer in one call.
-AT_ONCE = 1 << 12
+#: Words handed to the tokenizer in one call, and in one text.
+AT_ONCE, TOGETHER = 1 << 12, 64
 
 
 def _classes() -> np.ndarray:
@@ -62,9 +62,6 @@ class Words:
     """Words with their token ids, as Arrow and numpy arrays: about 20 MB at ``MOST_KNOWN`` ordinary words."""
 
     def __init__(self):
-        self.forget()
-
-    def forget(self) -> None:
         self.known = pa.array([], pa.large_binary())
         self.ids, self.starts = np.zeros(0, np.uint32), np.zeros(1, np.int64)
 
@@ -85,7 +82,11 @@ class ChunkEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.added = [x.content.encode() for x in self.tokenizer.get_added_tokens_decoder().values()]
+        added = self.tokenizer.get_added_tokens_decoder()
+        self.added = [x.content.encode() for x in added.values()]
+        #: An added token that parts the texts beside it and takes nothing from them, and its id.
+        alone = (x for x in added.items() if x[1].special and not (x[1].lstrip or x[1].rstrip or x[1].single_word or x[1].normalized))
+        self.border = next(((x.content, i) for i, x in alone), None)
         self.memory = remembered(path)
 
     def exact_joins(self, raw: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -104,28 +105,44 @@ class ChunkEncoder:
         join[offsets] = True
         return np.flatnonzero(join)
 
+    def encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of some words and the number of ids of each. Many words to a text take far less time than a text each."""
+        if self.border and len(words) > 1:
+            token, border = self.border
+            texts = [token.join([*words[i : i + TOGETHER], ""]) for i in range(0, len(words), TOGETHER)]
+            ids = self.ids_of(texts)[0]
+            ends = np.flatnonzero(ids == border)
+            if len(ends) == len(words):  # else a word holds that token itself
+                return np.delete(ids, ends), np.diff(ends, prepend=-1) - 1
+        return self.ids_of(words)
+
+    def ids_of(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts, one after another, and the number of ids of each."""
+        lists = [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return np.fromiter(chain.from_iterable(lists), np.uint32), np.fromiter(map(len, lists), np.int64)
+
     def words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all words, one after another, and the number of ids of each."""
         coded = words.dictionary_encode()
         names, memory = coded.dictionary, self.memory
-        if len(memory.known) > MOST_KNOWN or memory.known.nbytes > MOST_KNOWN_BYTES:
-            memory.forget()
         found = pc.index_in(names, memory.known)
         unknown = found.is_null()
-        new, ids, sizes = names.filter(unknown), [memory.ids], []
+        new, ids, sizes = names.filter(unknown), [memory.ids], [np.diff(memory.starts)]
         for i in range(0, len(new), AT_ONCE):  # the library's results take far more room than the ids
-            texts = [x.decode("utf-8", "replace") for x in new[i : i + AT_ONCE].to_pylist()]
-            lists = [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-            ids.append(np.fromiter(chain.from_iterable(lists), np.uint32))
-            sizes += map(len, lists)
+            more = self.encode_words([x.decode("utf-8", "replace") for x in new[i : i + AT_ONCE].to_pylist()])
+            ids.append(more[0])
+            sizes.append(more[1])
         place = found.fill_null(0).to_numpy().astype(np.int64)
         place[unknown.to_numpy(zero_copy_only=False)] = len(memory.known) + np.arange(len(new))
-        memory.known = pa.concat_arrays([memory.known, new])
-        memory.ids = np.concatenate(ids)
-        memory.starts = np.concatenate([memory.starts, memory.starts[-1] + np.cumsum(sizes, dtype=np.int64)])
+        ids, sizes = np.concatenate(ids), np.concatenate(sizes)
+        starts = np.cumsum(sizes) - sizes
+        known = pa.concat_arrays([memory.known, new])
+        if len(known) > MOST_KNOWN or known.nbytes > MOST_KNOWN_BYTES:  # go on with the words at hand
+            ids, sizes, known = take(ids, starts[place], sizes[place]), sizes[place], names
+            starts, place = np.cumsum(sizes) - sizes, np.arange(len(names))
+        memory.known, memory.ids, memory.starts = known, ids, np.append(starts, len(ids))
         place = place[coded.indices.to_numpy()]
-        sizes = np.diff(memory.starts)[place]
-        return take(memory.ids, memory.starts[place], sizes), sizes
+        return take(ids, starts[place], sizes[place]), sizes[place]
 
     def encode(self, column: pa.ChunkedArray | pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of a text column, and where each row starts in them (NULL: no ids)."""

@@ -5,12 +5,13 @@ from __future__ import annotations
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import zstandard
 from tokenizers import Tokenizer
 
-from faultline.llm import range_coder
-from faultline.llm.chunk_bpe import encode_texts
+from faultline.llm import chunk_bpe, range_coder
+from faultline.llm.chunk_bpe import ChunkEncoder, encode_texts
 from faultline.llm.id_files import read_id_files, write_id_files
 from faultline.llm.packing import pack_documents, plan
 from .conftest import rows
@@ -26,6 +27,22 @@ def test_ids_equal_the_library(docs, texts, tokenizers, name):
     assert rows(encode_texts(docs, f"{tokenizers}/{name}"), "doc_id", "ids") == sorted(want, key=repr)
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_words_encoded_together(tokenizers, name, monkeypatch):
+    coder = ChunkEncoder(f"{tokenizers}/{name}")
+    words = [f" word{i}" for i in range(200)] + ["", "é", "(Zoë", "\u0301a"]
+    for some in (words, [*words, f"a{coder.border[0]}b"]):
+        ids, sizes = coder.encode_words(some)
+        want = encoded(f"{tokenizers}/{name}", [*enumerate(some)])
+        assert [x.tolist() for x in np.split(ids, np.cumsum(sizes)[:-1])] == want
+    # A process that may remember few words goes on with those of the latest text.
+    monkeypatch.setattr(chunk_bpe, "MOST_KNOWN", 3)
+    for text in ("one two three four five", "four five six seven"):
+        ids, _ = coder.encode(pa.array([text]))
+        assert ids.tolist() == encoded(f"{tokenizers}/{name}", [(0, text)])[0]
+        assert len(coder.memory.known) == len(text.split())
+
+
 def test_byte_level_ids_decode_to_the_text(docs, texts, tokenizers):
     got = encode_texts(docs, f"{tokenizers}/byte_bpe_50k.json", decoded="back")
     assert rows(got, "doc_id", "back") == sorted(((k, x or "") for k, x in texts), key=repr)
