@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from faultline.llm.jaccard_join import keep_one_of_each
 from faultline.llm.jobs import tokenizer_file
@@ -20,12 +19,6 @@ from faultline.llm.suffix_dedup import remove_shared_bytes
 from faultline.storage import work_dir
 
 
-@F.pandas_udf(StringType())
-def whole_characters(kept):
-    """Bytes as text, without what is left of characters that were cut."""
-    return kept.map(lambda x: bytes(x).decode("utf-8", "ignore"))
-
-
 def counted(docs: DataFrame, columns: list[str]) -> DataFrame:
     """The columns of the documents table, with n_chars counted anew."""
     return docs.withColumn("n_chars", F.length("text").cast("bigint")).select(columns)
@@ -48,8 +41,8 @@ def near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 def passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut out strings of 200 bytes that occur more than once."""
-    kept = remove_shared_bytes(docs)
-    return counted(kept.withColumn("text", whole_characters("kept")), docs.columns)
+    kept = remove_shared_bytes(docs, as_text=True)
+    return counted(kept.withColumn("text", F.col("kept")), docs.columns)
 
 
 def sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

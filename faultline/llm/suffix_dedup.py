@@ -36,7 +36,7 @@ from faultline.llm.hashing import BASE, mix, sampled, span_hashes
 
 #: One suffix in 2**SAMPLE_BITS is sampled.
 SAMPLE_BITS = 5
-ADDED = "n_bytes bigint, n_removed bigint, n_spans bigint, kept binary"
+ADDED = "n_bytes bigint, n_removed bigint, n_spans bigint, kept"
 
 
 def ranges(first: np.ndarray, last: np.ndarray) -> np.ndarray:
@@ -91,13 +91,14 @@ class Stretches:
         return repeats, starts, mix(keys + span_hashes(self.raw, second, second + half))[:, None]
 
 
-def remove_shared_bytes(docs: DataFrame, text: str = "text", window: int = 200) -> DataFrame:
+def remove_shared_bytes(docs: DataFrame, text: str = "text", window: int = 200, as_text: bool = False) -> DataFrame:
     """Drop every byte that lies in a string of ``window`` bytes found anywhere else as well.
 
     Texts count as UTF-8 bytes; matches never cross documents, overlapping ones
     count, all copies go, and strings are judged on the input. Returns all
     columns of ``docs`` with n_bytes, n_removed, n_spans (removed runs) and
-    kept (the bytes left; a removal may cut a character in two). Input columns
+    kept (the bytes left; a removal may cut a character in two). With ``as_text``
+    kept is a string, without what is left of such characters. Input columns
     of these names are replaced. NULL counts as empty. ``window`` is at least 16.
     """
     if window < 16:
@@ -131,9 +132,12 @@ def remove_shared_bytes(docs: DataFrame, text: str = "text", window: int = 200)
         for i, n in enumerate(removed):
             a, b = block.offsets[i], block.offsets[i + 1]
             kept.append((block.raw[a:b][~gone[a:b]] if n else block.raw[a:b]).tobytes())
-        new = [pa.array(np.diff(block.offsets)), pa.array(removed), pa.array(spans), pa.array(kept, pa.binary())]
+        if as_text:
+            kept = [x.decode("utf-8", "ignore") for x in kept]
+        kept = pa.array(kept, pa.string() if as_text else pa.binary())
+        new = [pa.array(np.diff(block.offsets)), pa.array(removed), pa.array(spans), kept]
         return set_columns(block.table, dict(zip(("n_bytes", "n_removed", "n_spans", "kept"), new, strict=True)))
 
     found = shared_keys(blocks, bucket_keys, "buckets", buckets)
     found = shared_keys(found, window_keys, "windows", buckets)
-    return map_blocks(found, clean, schema_with(docs, ADDED))
+    return map_blocks(found, clean, schema_with(docs, f"{ADDED} {'string' if as_text else 'binary'}"))

@@ -57,6 +57,15 @@ def test_shared_bytes(docs, texts, window):
     assert rows(got, "doc_id", "lang", "n_bytes", "n_removed", "n_spans", "kept") == sorted(want, key=repr)
 
 
+def test_shared_bytes_as_text(spark):
+    same = "é" + "x" * 20  # from the second byte of é on, both texts agree
+    docs = spark.createDataFrame([(1, f"a{same}"), (2, "b©" + same[1:])], "doc_id int, text string").coalesce(1)
+    kept = {k: bytes(x) for k, x in rows(remove_shared_bytes(docs, window=21), "doc_id", "kept")}
+    assert kept[1] == b"a\xc3" and kept[2] == b"b\xc2"
+    got = remove_shared_bytes(docs, window=21, as_text=True)
+    assert dict(rows(got, "doc_id", "kept")) == {k: x.decode("utf-8", "ignore") for k, x in kept.items()}
+
+
 def test_repeated_lines_keep_the_first_copy(spark):
     a, b, c = "a long first line of more than ten words, as it were, here", "short one", "short two"
     table = [(1, f"{a}\n{b}"), (2, f"x\n{a}\ny"), (3, None), (4, a), (5, f"{b}\n\n{a}\nend"), (6, b)]
