@@ -47,14 +47,20 @@ def with_numeric_label(df: DataFrame, label_col: str) -> DataFrame:
     return df.withColumn(label_col, F.col(label_col).cast("double"))
 
 
+#: Training rows that are worth a task of their own in each of a learner's many passes.
+TASK_ROWS = 10_000
+
+
 def rebalanced(train: DataFrame, cols: list[str]) -> DataFrame:
-    """Training rows in partitions of Spark's advisory size, in an order that the rows alone decide.
+    """Training rows in partitions of about ``TASK_ROWS``, in an order that the rows alone decide.
 
     Learners go through all rows once or more in every iteration, so many tiny
-    partitions cost more than the fit itself; and a forest draws its samples by
-    the order of the rows.
+    partitions cost more than the fit itself, and few large ones leave most of a
+    cluster idle. A forest draws its samples by the order of the rows.
     """
-    return train.hint("rebalance").sortWithinPartitions(*cols)
+    parts = train.count() // TASK_ROWS
+    spread = train.repartition(parts, *cols) if parts > 1 else train.hint("rebalance")
+    return spread.sortWithinPartitions(*cols)
 
 
 def feature_importance(

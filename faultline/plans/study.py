@@ -97,9 +97,11 @@ class Study:
 
     @cached_property
     def complete_days(self) -> DataFrame:
-        """Complete days with their targets, from the labels alone."""
-        days = self.day_labels.where("complete").select(*DAY_KEY, "target_binary", "target_multiclass")
-        return materialize(days, "days")
+        """Complete days with their targets: from the profiles if these are there already, else from the labels alone."""
+        targets = [*DAY_KEY, "target_binary", "target_multiclass"]
+        if "profiles" in self.__dict__:
+            return self.profiles.select(targets)
+        return materialize(self.day_labels.where("complete").select(targets), "days")
 
     @cached_property
     def label_index(self):
@@ -114,7 +116,7 @@ class Study:
     @cached_property
     def split(self) -> DataFrame:
         """The days of ``day_split`` with the features of their cleaned readings."""
-        features = self.profiles.drop("target_binary", "target_multiclass")
+        features = self.profiles.drop("target_binary", "target_multiclass")  # first, so that the readings are labelled once
         renamed = features.withColumnsRenamed({c: f"_{c}" for c in DAY_KEY})
         same_day = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in DAY_KEY]
         return materialize(self.day_split.join(renamed, same_day).drop(*(f"_{c}" for c in DAY_KEY)))

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from faultline.operators.evaluation import classification_metrics
+from faultline.operators.models import TASK_ROWS, rebalanced
 from faultline.plans import cleaning, models
 from faultline.plans.study import Study
 from faultline.schema import CHANNELS
@@ -106,3 +107,10 @@ def test_channel_summary_values(spark, planted):
         for share in (25, 50, 75):
             rank = bisect.bisect_left(values, got[f"{share}%"][c])
             assert abs(rank - share / 100 * len(values)) <= 0.01 * len(values) + 1
+
+
+def test_many_training_rows_are_shared_among_tasks(spark):
+    for n, tasks in ((100, 1), (4 * TASK_ROWS, 4)):
+        rows = rebalanced(spark.range(n).select(F.col("id").cast("double").alias("x")), ["x"])
+        sizes = [r["count"] for r in rows.groupBy(F.spark_partition_id()).count().collect()]
+        assert len(sizes) == tasks and sum(sizes) == n
