@@ -14,7 +14,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +32,8 @@ MOST_KNOWN = 1 << 19
 MOST_KNOWN_BYTES = 32 << 20
 #: Words handed to the tokenizer in one call, and in one text.
 AT_ONCE, TOGETHER = 1 << 12, 64
+#: Parts ordinary words in such a text.
+MARK = "|"
 
 
 def _classes() -> np.ndarray:
@@ -72,21 +74,30 @@ def remembered(path: str) -> Words:
     return Words()
 
 
+@lru_cache(maxsize=1)
+def loaded(path: str):
+    """A tokenizer file, read once for all tasks of this process."""
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(path)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer
+
+
 class ChunkEncoder:
     """A tokenizer file with the words that it has encoded so far."""
 
     def __init__(self, path: str):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
+        self.tokenizer = loaded(path)
         added = self.tokenizer.get_added_tokens_decoder()
         self.added = [x.content.encode() for x in added.values()]
         #: An added token that parts the texts beside it and takes nothing from them, and its id.
         alone = (x for x in added.items() if x[1].special and not (x[1].lstrip or x[1].rstrip or x[1].single_word or x[1].normalized))
         self.border = next(((x.content, i) for i, x in alone), None)
+        alone = self.ids_of([MARK])[0]
+        self.mark = alone[0] if len(alone) == 1 else None
         self.memory = remembered(path)
 
     def exact_joins(self, raw: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -116,6 +127,29 @@ class ChunkEncoder:
                 return np.delete(ids, ends), np.diff(ends, prepend=-1) - 1
         return self.ids_of(words)
 
+    def encode_new(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Like ``encode_words`` for words as bytes, none of them empty.
+
+        No token reaches across a mark between a letter or digit and white space.
+        Words that begin and end so go to the tokenizer as plain text, which it
+        reads faster than text that added tokens cut up.
+        """
+        raw, ends = utf8(words.view(pa.large_string()))
+        plain = (CLASSES[raw[ends[:-1]]] & 8 > 0) & (CLASSES[raw[ends[1:] - 1]] & 1 > 0)
+        plain[np.searchsorted(ends, np.flatnonzero(raw == ord(MARK)), "right") - 1] = False
+        raw, ends = utf8(words.filter(pa.array(plain)).view(pa.large_string()))
+        text, count = np.insert(raw, ends[1:], ord(MARK)), len(ends) - 1
+        cuts = (ends + np.arange(count + 1))[[*range(0, count, TOGETHER), count]].tolist()
+        ids = self.ids_of([text[a:b].tobytes().decode("utf-8", "replace") for a, b in pairwise(cuts)])[0]
+        marks = np.flatnonzero(ids == self.mark)
+        if self.mark is None or len(marks) != count:  # another character became a mark
+            return self.encode_words([x.decode("utf-8", "replace") for x in words.to_pylist()])
+        rest = words.filter(pa.array(~plain)).to_pylist()
+        more, sizes = self.encode_words([x.decode("utf-8", "replace") for x in rest])
+        ids, sizes = np.concatenate([np.delete(ids, marks), more]), np.append(np.diff(marks, prepend=-1) - 1, sizes)
+        place = np.where(plain, np.cumsum(plain) - 1, count + np.cumsum(~plain) - 1)
+        return take(ids, (np.cumsum(sizes) - sizes)[place], sizes[place]), sizes[place]
+
     def ids_of(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, one after another, and the number of ids of each."""
         lists = [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -129,7 +163,7 @@ class ChunkEncoder:
         unknown = found.is_null()
         new, ids, sizes = names.filter(unknown), [memory.ids], [np.diff(memory.starts)]
         for i in range(0, len(new), AT_ONCE):  # the library's results take far more room than the ids
-            more = self.encode_words([x.decode("utf-8", "replace") for x in new[i : i + AT_ONCE].to_pylist()])
+            more = self.encode_new(new[i : i + AT_ONCE])
             ids.append(more[0])
             sizes.append(more[1])
         place = found.fill_null(0).to_numpy().astype(np.int64)

@@ -34,7 +34,7 @@ class Frequencies:
     """Order 0: the shares of all ids that occur, which add up to 2**bits."""
 
     def __init__(self, ids: np.ndarray, counts: np.ndarray):
-        self.ids = ids
+        self.ids = ids.astype(np.uint32)
         self.bits = max(TRUST_BITS, (2 * len(ids)).bit_length())
         if self.bits > PART_BITS - 4:
             raise ValueError(f"{len(ids)} different token ids are too many for one segment")
@@ -43,7 +43,9 @@ class Frequencies:
         if len(ids):
             shares[np.argmax(counts)] += (1 << self.bits) - shares.sum()
         self.borders = np.concatenate([[0], np.cumsum(shares)]).astype(U)
-        self.symbols = np.repeat(np.arange(len(ids), dtype=np.uint32), shares)
+        #: Two bytes are enough for the places of most segments' ids, and twice as many blocks then fit the processor's cache.
+        self.kind = np.uint16 if len(ids) <= 1 << 16 else np.uint32
+        self.symbols = np.repeat(np.arange(len(ids), dtype=self.kind), shares)
 
 
 class Model:
@@ -52,17 +54,17 @@ class Model:
     def __init__(self, blocks: int, frequencies: Frequencies):
         self.borders, self.scale = frequencies.borders, U(frequencies.bits - FINE)
         self.slots = np.arange(blocks, dtype=np.int64) << SLOT_BITS
-        self.after = np.zeros((2, blocks << SLOT_BITS), np.uint32)
+        self.after = np.zeros((2, blocks << SLOT_BITS), frequencies.kind)
         self.trust = np.full((2, blocks), 4000, np.int32)
         self.last, self.mixed = np.zeros(blocks, np.uint32), np.zeros(blocks, np.uint32)
 
     def predict(self) -> None:
         """Set the two predicted ids and the borders of their parts of the interval."""
-        one = self.last * np.uint32(0x9E3779B1)
+        one = self.last.astype(np.uint32) * np.uint32(0x9E3779B1)
         two = (one ^ self.mixed) * np.uint32(0x85EBCA6B)
         self.mixed = one >> np.uint32(7)
         self.slot = [self.slots + (x >> np.uint32(32 - SLOT_BITS)) for x in (two, one)]
-        self.guess = [self.after[k].take(self.slot[k]) for k in (0, 1)]
+        self.guess = [self.after[k].take(self.slot[k], mode="clip") for k in (0, 1)]
         first = self.trust[0]
         second = first + ((MOST_TRUST - first) * (self.trust[1] >> 2) >> (TRUST_BITS - 2))
         self.first, self.second = first.astype(U) << U(FINE), second.astype(U) << U(FINE)
@@ -70,8 +72,9 @@ class Model:
 
     def interval(self, now: np.ndarray, two: np.ndarray, one: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Start and width of the part of each outcome: the order-2 guess, the order-1 guess, or an id by order 0."""
-        start = self.second + (self.rest * self.borders.take(now) >> self.scale)
-        end = self.second + (self.rest * self.borders.take(now + np.uint32(1)) >> self.scale)
+        place = now.astype(np.intp)
+        start = self.second + (self.rest * self.borders.take(place, mode="clip") >> self.scale)
+        end = self.second + (self.rest * self.borders.take(place + 1, mode="clip") >> self.scale)
         np.copyto(start, self.first, where=one)
         np.copyto(end, self.second, where=one)
         np.copyto(start, U(0), where=two)
@@ -110,17 +113,16 @@ def encode(ids: np.ndarray) -> dict[str, bytes | int]:
     whole = np.zeros(count * BLOCK, np.uint32)
     whole[:n] = symbol[ids]
     by_block = whole.reshape(count, BLOCK)
-    by_step = np.ascontiguousarray(by_block.T)
+    by_step = np.ascontiguousarray(by_block.astype(frequencies.kind).T)
     model = Model(count, frequencies)
     low, width = np.zeros(count, U), np.full(count, (1 << 48) - 1, U)
-    words = np.zeros(count * (2 * BLOCK + 3), np.uint32)
-    first = np.arange(count) * (2 * BLOCK + 3)
-    at = first.copy()
+    words = np.zeros((2 * BLOCK + 3) * count, np.uint32)  # the n-th words of all blocks lie side by side
+    at = np.arange(count)
 
     def shift(who: np.ndarray) -> None:
         lows, place = low[who], at[who]
         words[place] = lows >> U(32)  # a 17th bit is carried on below
-        at[who] = place + 1
+        at[who] = place + count
         low[who] = (lows & U(0xFFFFFFFF)) << U(16)
         width[who] <<= U(16)
 
@@ -136,16 +138,22 @@ def encode(ids: np.ndarray) -> dict[str, bytes | int]:
         model.learn(now, two, one)
     for _ in range(3):
         shift(np.arange(count))
-    used, words = at - first, words.reshape(count, 2 * BLOCK + 3)
-    for i in range(words.shape[1] - 1, 0, -1):
-        words[:, i - 1] += words[:, i] >> np.uint32(16)
+    used = at // max(1, count)
+    words = np.ascontiguousarray(words.reshape(2 * BLOCK + 3, count)[: used.max(initial=0)].T)
+    flat = words.reshape(-1)
+    over = np.flatnonzero(flat >> np.uint32(16))
+    while len(over):
+        flat[over] &= np.uint32(0xFFFF)
+        over -= 1
+        flat[over] += np.uint32(1)
+        over = over[flat[over] > 0xFFFF]
     inside = np.arange(words.shape[1]) < used[:, None]
     return {
         "n": n,
         "counts": zlib.compress(np.stack([np.diff(present, prepend=0), counts[present]]).astype("<u4").tobytes()),
         "checksums": np.array([zlib.crc32(x) for x in by_block], "<u4").tobytes(),
         "sizes": used.astype("<u2").tobytes(),
-        "words": (words[inside] & np.uint32(0xFFFF)).astype("<u2").tobytes(),
+        "words": words[inside].astype("<u2").tobytes(),
     }
 
 
@@ -163,7 +171,7 @@ def decode(coded: dict[str, bytes | int]) -> np.ndarray:
     code = source[at] << U(32) | source[at + 1] << U(16) | source[at + 2]
     at += 3
     width = np.full(count, (1 << 48) - 1, U)
-    by_step = np.zeros((BLOCK, count), np.uint32)
+    by_step = np.zeros((BLOCK, count), frequencies.kind)
 
     def shift(who: np.ndarray) -> None:
         place = at[who]
@@ -179,7 +187,7 @@ def decode(coded: dict[str, bytes | int]) -> np.ndarray:
         one = (value < model.second) & ~two
         inside = np.maximum(value, model.second) - model.second + U(1)
         place = ((inside << model.scale) - U(1)) / model.rest
-        now = frequencies.symbols.take(place.astype(np.int64))
+        now = frequencies.symbols.take(place.astype(np.intp), mode="clip")
         np.copyto(now, model.guess[1], where=one)
         np.copyto(now, model.guess[0], where=two)
         one = now == model.guess[1]
@@ -190,8 +198,8 @@ def decode(coded: dict[str, bytes | int]) -> np.ndarray:
             shift(who)
         model.learn(now, two, one)
         by_step[step] = now
-    by_block = np.ascontiguousarray(by_step.T)
+    by_block = np.ascontiguousarray(by_step.T).astype(np.uint32)
     wrong = np.flatnonzero(np.array([zlib.crc32(x) for x in by_block], np.uint32) != np.frombuffer(coded["checksums"], "<u4"))
     if len(wrong):
         raise ValueError(f"{len(wrong)} blocks of token ids are damaged, the first is block {wrong[0]}")
-    return frequencies.ids[by_block.ravel()[: coded["n"]]].astype(np.uint32)
+    return frequencies.ids[by_block.ravel()[: coded["n"]]]

@@ -43,6 +43,22 @@ def test_words_encoded_together(tokenizers, name, monkeypatch):
         assert len(coder.memory.known) == len(text.split())
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_ordinary_words_are_encoded_as_plain_text(tokenizers, name, monkeypatch):
+    coder, given = ChunkEncoder(f"{tokenizers}/{name}"), []
+    ids_of = coder.ids_of
+    monkeypatch.setattr(coder, "ids_of", lambda texts: given.extend(texts) or ids_of(texts))
+    text = " ".join(f"ordinary{i}" for i in range(200))
+    assert coder.encode(pa.array([text]))[0].tolist() == encoded(f"{tokenizers}/{name}", [(0, text)])[0]
+    assert 0 < len(given) < 10 and not any(coder.border[0] in x for x in given)
+    # Other words keep their places among these, also if no mark can part them.
+    words = [" one", "|", " a|b", "two", "\nThree", " é", ",", " 12", f" {coder.border[0]}x", " last"]
+    for mark in (coder.mark, None):
+        coder.mark = mark
+        ids, sizes = coder.encode_new(pa.array([x.encode() for x in words], pa.large_binary()))
+        assert [x.tolist() for x in np.split(ids, np.cumsum(sizes)[:-1])] == encoded(f"{tokenizers}/{name}", [*enumerate(words)])
+
+
 def test_byte_level_ids_decode_to_the_text(docs, texts, tokenizers):
     got = encode_texts(docs, f"{tokenizers}/byte_bpe_50k.json", decoded="back")
     assert rows(got, "doc_id", "back") == sorted(((k, x or "") for k, x in texts), key=repr)
